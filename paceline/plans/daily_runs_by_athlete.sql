@@ -1,0 +1,32 @@
+-- Daily running series of every athlete: each athlete with any activity gets every
+-- UTC date from 2022-07-01 to today, LEFT JOIN that athlete's runs of the day.
+WITH acts AS (
+    SELECT *, CASE WHEN json_type(athlete, '$.id') IN ('UBIGINT', 'BIGINT')
+                   THEN CAST(athlete ->> '$.id' AS BIGINT) END AS athlete_id
+    FROM activities
+),
+days AS (
+    SELECT CAST(d AS DATE) AS start_date
+    FROM generate_series(DATE '2022-07-01', CAST(timezone('UTC', now()) AS DATE), INTERVAL 1 DAY) t(d)
+),
+spine AS (
+    SELECT a.athlete_id, days.start_date
+    FROM (SELECT DISTINCT athlete_id FROM acts WHERE athlete_id IS NOT NULL) a, days
+),
+series AS (
+    SELECT s.athlete_id, s.start_date,
+           CAST(sum(a.moving_time) AS BIGINT) AS moving_time,
+           sum(a.distance) AS distance,
+           round(avg(a.average_heartrate)) AS average_heartrate
+    FROM spine s
+    LEFT JOIN acts a
+      ON a.athlete_id = s.athlete_id
+     AND CAST(timezone('UTC', a.start_date) AS DATE) = s.start_date
+     AND a.type = 'Run'
+    GROUP BY 1, 2
+)
+SELECT athlete_id, start_date, moving_time, distance, average_heartrate,
+       distance / 1000 AS distance_km,
+       (moving_time / 60) / nullif(distance / 1000, 0) AS average_pace_decimal,
+       make_timestamp(CAST(round((moving_time / 60) / nullif(distance / 1000, 0) * 60000000) AS BIGINT)) AS average_pace_dt
+FROM series
