@@ -41,6 +41,14 @@ def is_ntz(df, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.TimestampNTZType)
 
 
+def instant_micros(ts: Column | str, ntz: bool = False) -> Column:
+    """Microseconds since 1970-01-01T00:00:00 UTC; ``TIMESTAMP_NTZ`` is read as UTC wall-clock time."""
+    c = col(ts)
+    if ntz:
+        return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType()), c)
+    return F.unix_micros(c)
+
+
 def utc_day_start(day: dt.date, ntz: bool = False) -> Column:
     """Literal instant at 00:00:00 UTC of ``day``; folds to a constant for pushdown."""
     if ntz:

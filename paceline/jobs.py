@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.plans import charts, series
+from paceline.operators.chart import POINT_COLUMNS
+from paceline.plans import activity_reports, charts, extract, series, snapshots
 from paceline.sources import tables
+from paceline.sources.storage import publish, read_published, run_folder
 
 
 def daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +78,131 @@ def chart_legend_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def progress_trend_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.progress_trend_by_athlete(tables.activities(spark, tables_dir))
+
+
+def progress_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute the three charts and publish them as outputs ``run``, ``ride_speed``, ``ride_power``."""
+    root = run_folder(spark, "progress_report")
+    version = charts.publish_report(charts.progress_points(tables.activities(spark, tables_dir)), root)
+    return spark.read.parquet(f"{root}/data/version={version}").select(*POINT_COLUMNS)
+
+
+def progress_report_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report for every athlete at once, published per chart."""
+    root = run_folder(spark, "progress_report_by_athlete")
+    points = charts.progress_points(tables.activities(spark, tables_dir), by_athlete=True)
+    version = charts.publish_report(points, root)
+    return spark.read.parquet(f"{root}/data/version={version}").select(series.ATHLETE, *POINT_COLUMNS)
+
+
+def activity_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity_reports.activity_duplicates_report(tables.activities(spark, tables_dir))
+
+
+def approx_daily_active_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity_reports.approx_daily_active_athletes(tables.activities(spark, tables_dir))
+
+
+def approx_run_pace_quantiles_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity_reports.approx_run_pace_quantiles_by_athlete(tables.activities(spark, tables_dir))
+
+
+def activities_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity_reports.activities_in_window(
+        tables.extract_runs(spark, tables_dir), tables.activities(spark, tables_dir)
+    )
+
+
+def extract_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_completeness(tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir))
+
+
+def listed_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.listed_summaries(tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir))
+
+
+def detail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.detail_lookup(
+        tables.extract_runs(spark, tables_dir),
+        tables.list_pages(spark, tables_dir),
+        tables.activity_details(spark, tables_dir),
+    )
+
+
+def extract_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one NDJSON snapshot per complete extract and the rejects; return the lines."""
+    runs = tables.extract_runs(spark, tables_dir)
+    pages = tables.list_pages(spark, tables_dir)
+    details = tables.activity_details(spark, tables_dir)
+    snapshot = extract.extract_snapshot(runs, pages, details)
+    rejects = extract.extract_rejects(runs, pages, details)
+    status = extract.extract_status(runs, pages)
+    extract.write_snapshots(snapshot, rejects, status, run_folder(spark, "extract_snapshot"))
+    return snapshot
+
+
+def extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_rejects(
+        tables.extract_runs(spark, tables_dir),
+        tables.list_pages(spark, tables_dir),
+        tables.activity_details(spark, tables_dir),
+    )
+
+
+def extract_request_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_request_budget(tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir))
+
+
+def extract_window_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.extract_window_drops(
+        tables.extract_runs(spark, tables_dir),
+        tables.list_pages(spark, tables_dir),
+        tables.activity_details(spark, tables_dir),
+    )
+
+
+def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write failing lines to a quarantine and return them with their reasons."""
+    lines = tables.snapshot_lines(spark, tables_dir)
+    root = run_folder(spark, "snapshot_quarantine")
+    snapshots.write_quarantine(lines, root)
+    return read_published(spark, root).select("snapshot", "line_no", "reason", "detail")
+
+
+def snapshot_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.snapshot_schema_drift(tables.snapshot_lines(spark, tables_dir))
+
+
+def snapshot_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.snapshot_file_status(tables.snapshot_lines(spark, tables_dir))
+
+
+def activities_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the activities table as NDJSON, one folder per athlete; return the lines."""
+    lines = snapshots.export_lines(tables.activities(spark, tables_dir))
+    snapshots.write_export(lines, run_folder(spark, "activities_export"))
+    return lines
+
+
+def _merged_history(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    merged = snapshots.activities_history_merge(
+        tables.activities(spark, tables_dir), tables.snapshot_lines(spark, tables_dir)
+    )
+    publish(merged, f"{root}/activities")
+    return read_published(spark, f"{root}/activities")
+
+
+def daily_runs_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed snapshots into the history, write it, then write the refreshed run series."""
+    root = run_folder(spark, "daily_runs_after_merge")
+    refreshed = series.daily_runs_by_athlete(_merged_history(spark, tables_dir, root))
+    publish(refreshed, f"{root}/daily_runs")
+    return read_published(spark, f"{root}/daily_runs")
+
+
+def daily_rides_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed snapshots into the history, write it, then write the refreshed ride series."""
+    root = run_folder(spark, "daily_rides_after_merge")
+    refreshed = series.daily_rides_by_athlete(_merged_history(spark, tables_dir, root))
+    publish(refreshed, f"{root}/daily_rides")
+    return read_published(spark, f"{root}/daily_rides")
