@@ -18,6 +18,7 @@ from paceline.operators.chart import POINT_COLUMNS
 from paceline.plans import activity_reports, charts, extract, series, snapshots
 from paceline.sources import tables
 from paceline.sources.storage import publish, read_published, run_folder
+from paceline.streaming import daily_stream, extract_stream
 
 
 def daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,3 +207,34 @@ def daily_rides_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     refreshed = series.daily_rides_by_athlete(_merged_history(spark, tables_dir, root))
     publish(refreshed, f"{root}/daily_rides")
     return read_published(spark, f"{root}/daily_rides")
+
+
+def _daily_stream(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    root = run_folder(spark, f"daily_{kind}_stream")
+    stream = daily_stream.activity_stream(spark, tables_dir, f"{tables.ACTIVITIES}.parquet")
+    query = daily_stream.start_daily_stream(stream, kind, f"{root}/series", f"{root}/checkpoint")
+    query.awaitTermination()
+    return daily_stream.current_series(spark, kind, f"{root}/series")
+
+
+def daily_runs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the activities as a stream and return every athlete's current run series."""
+    return _daily_stream(spark, tables_dir, "runs")
+
+
+def daily_rides_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the activities as a stream and return every athlete's current ride series."""
+    return _daily_stream(spark, tables_dir, "rides")
+
+
+def extract_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume landed pages and details as streams and return every snapshot line emitted."""
+    root = run_folder(spark, "extract_snapshot_stream")
+    responses = extract_stream.response_streams(
+        spark, tables_dir, f"{tables.LIST_PAGES}.parquet", f"{tables.ACTIVITY_DETAILS}.parquet"
+    )
+    query = extract_stream.start_snapshot_stream(
+        responses, tables.extract_runs(spark, tables_dir), f"{root}/snapshots", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return extract_stream.emitted_lines(spark, f"{root}/snapshots")
