@@ -45,14 +45,15 @@ def instant_micros(ts: Column | str, ntz: bool = False) -> Column:
     """Microseconds since 1970-01-01T00:00:00 UTC; ``TIMESTAMP_NTZ`` is read as UTC wall-clock time."""
     c = col(ts)
     if ntz:
-        return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType()), c)
+        epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+        return F.timestamp_diff("MICROSECOND", epoch, c)
     return F.unix_micros(c)
 
 
 def utc_day_start(day: dt.date, ntz: bool = False) -> Column:
     """Literal instant at 00:00:00 UTC of ``day``; folds to a constant for pushdown."""
     if ntz:
-        return F.lit(dt.datetime(day.year, day.month, day.day)).cast(T.TimestampNTZType())
+        return F.lit(f"{day.isoformat()} 00:00:00").cast(T.TimestampNTZType())
     micros = (day - _EPOCH).days * MICROS_PER_DAY
     return F.timestamp_micros(F.lit(micros))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paceline.operators.chart import POINT_COLUMNS
 from paceline.plans import activity_reports, charts, extract, series, snapshots
 from paceline.sources import tables
-from paceline.sources.storage import publish, read_published, run_folder
+from paceline.sources.storage import materialize, publish, read_published, run_folder
 from paceline.streaming import daily_stream, extract_stream
 
 
@@ -131,14 +131,18 @@ def detail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write one NDJSON snapshot per complete extract and the rejects; return the lines."""
+    """Write one NDJSON snapshot per complete extract and the rejects; return the lines.
+
+    The listing verdicts and the paired occurrences are computed once and reused by
+    the snapshot, the rejects and the per-extract commits.
+    """
     runs = tables.extract_runs(spark, tables_dir)
     pages = tables.list_pages(spark, tables_dir)
     details = tables.activity_details(spark, tables_dir)
-    snapshot = extract.extract_snapshot(runs, pages, details)
-    rejects = extract.extract_rejects(runs, pages, details)
-    status = extract.extract_status(runs, pages)
-    extract.write_snapshots(snapshot, rejects, status, run_folder(spark, "extract_snapshot"))
+    status = materialize(extract.extract_status(runs, pages), "extract_status")
+    paired = materialize(extract.paired_occurrences(runs, pages, details, status), "extract_pairs")
+    snapshot = extract.snapshot_lines_of(paired)
+    extract.write_snapshots(snapshot, extract.rejects_of(status, paired), status, run_folder(spark, "extract_snapshot"))
     return snapshot
 
 
@@ -185,6 +189,13 @@ def activities_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def activities_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activities history with each id found in valid snapshot documents replaced by its newest version."""
+    return snapshots.activities_history_merge(
+        tables.activities(spark, tables_dir), tables.snapshot_lines(spark, tables_dir)
+    )
+
+
 def _merged_history(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     merged = snapshots.activities_history_merge(
         tables.activities(spark, tables_dir), tables.snapshot_lines(spark, tables_dir)

@@ -115,3 +115,23 @@ def read_published(spark: SparkSession, root: str, unit: str = "all", partition:
     if partition:
         return spark.read.option("basePath", path).parquet(f"{path}/{partition}")
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for reuse by several writes of one job.
+
+    Uses ``checkpoint()`` into the session's checkpoint folder (reliable storage, so a
+    lost executor does not force recomputation); without one, writes Parquet under
+    the shared work folder and reads it back.
+    """
+    spark = df.sparkSession
+    checkpoint_dir = None
+    try:
+        checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        checkpoint_dir = None
+    if checkpoint_dir:
+        return df.checkpoint(eager=True)
+    path = f"{run_folder(spark, job)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

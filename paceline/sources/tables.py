@@ -43,3 +43,18 @@ def activity_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SNAPSHOT_LINES)
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before heavy per-row work, when the scan cannot.
+
+    A table stored as one or a few large row groups scans in as many tasks, so
+    per-row parsing would run on a handful of cores.  When the input has fewer
+    partitions than the cluster's default parallelism, the rows are redistributed
+    round-robin; a table stored as many files already has enough partitions and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

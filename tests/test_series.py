@@ -116,3 +116,15 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "EqualTo(type,Run)" in plan
     assert "GreaterThanOrEqual(start_date" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_wall_clock_timestamps_give_the_same_days(spark):
+    # The same rows with start_date as TIMESTAMP_NTZ holding UTC wall-clock time.
+    naive = [(*r[:2], r[2].replace(tzinfo=None), *r[3:]) for r in GOLDEN]
+    ntz = spark.createDataFrame(naive, GOLDEN_SCHEMA.replace("start_date timestamp", "start_date timestamp_ntz"))
+    ntz = ntz.withColumn("athlete", F.lit('{"id": 7, "resource_state": 1}'))
+    aware = spark.createDataFrame(GOLDEN, GOLDEN_SCHEMA).withColumn("athlete", F.lit('{"id": 7, "resource_state": 1}'))
+    for job in (series.daily_runs, series.daily_rides_by_athlete):
+        a = job(ntz, "2024-01-01", "2024-01-06").drop("average_pace_dt")
+        b = job(aware, "2024-01-01", "2024-01-06").drop("average_pace_dt")
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
