@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paceline.operators.paging import COMPLETE, ERROR_PAGE
+from paceline.operators.paging import ERROR_PAGE
 from paceline.plans import extract
 from paceline.sources.schema import ACTIVITY_DETAILS_SCHEMA, LIST_PAGES_SCHEMA
+from paceline.sources.storage import materialize
 
 BUCKETS = 64
 
@@ -99,8 +100,13 @@ def _process(batch: DataFrame, batch_id: int, extract_runs: DataFrame, output_di
         rows.unpersist()
 
 
+def _write_bucketed(df: DataFrame, path: str) -> None:
+    """Write one batch's rows, one file per touched bucket."""
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
 def _process_rows(spark, rows, batch_id, extract_runs, landed_dir, emitted_dir, rejects_dir) -> None:
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{landed_dir}/batch_id={batch_id}")
+    _write_bucketed(rows, f"{landed_dir}/batch_id={batch_id}")
     touched_buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
     if not touched_buckets:
         for d, schema in ((emitted_dir, _EMITTED), (rejects_dir, _REJECTS)):
@@ -118,31 +124,28 @@ def _process_rows(spark, rows, batch_id, extract_runs, landed_dir, emitted_dir,
     details = landed.where(F.col("kind") == "detail").select("extract_id", "id", "body")
     runs = extract_runs.join(touched, "extract_id", "left_semi")
 
+    # Verdicts and pairs of the touched extracts, computed once for both outputs.
+    status = materialize(extract.extract_status(runs, pages), "stream_status")
+    paired = materialize(extract.paired_occurrences(runs, pages, details, status), "stream_pairs")
+
     previous = spark.read.schema(_EMITTED).parquet(emitted_dir).where(
         F.col("bucket").isin(touched_buckets) & (F.col("batch_id") < batch_id)
     )
-    lines = extract.extract_snapshot(runs, pages, details)
+    lines = extract.snapshot_lines_of(paired)
     fresh = lines.join(previous.select("extract_id", "page", "pos"), ["extract_id", "page", "pos"], "left_anti")
-    fresh.withColumn("bucket", bucket_of(F.col("extract_id"))).write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{emitted_dir}/batch_id={batch_id}"
-    )
+    _write_bucketed(fresh.withColumn("bucket", bucket_of(F.col("extract_id"))), f"{emitted_dir}/batch_id={batch_id}")
 
-    status = extract.extract_status(runs, pages)
-    final_rejects = extract.extract_rejects(runs, pages, details).where(F.col("reason") != "missing_detail")
-    final_rejects = final_rejects.join(
-        status.where(F.col("status").isin(COMPLETE, ERROR_PAGE)).select("extract_id"), "extract_id", "left_semi"
-    )
+    final = extract.rejects_of(status, paired).where(F.col("reason").isin(ERROR_PAGE, "bad_detail"))
     seen = spark.read.schema(_REJECTS).parquet(rejects_dir).where(
         F.col("bucket").isin(touched_buckets) & (F.col("batch_id") < batch_id)
     )
-    new_rejects = final_rejects.join(
-        seen.select("extract_id", "reason", "id"), final_rejects["extract_id"].eqNullSafe(seen["extract_id"])
-        & final_rejects["reason"].eqNullSafe(seen["reason"]) & final_rejects["id"].eqNullSafe(seen["id"]),
+    keys = ["extract_id", "reason", "id"]
+    new_rejects = final.join(
+        seen.select(*keys),
+        [final[k].eqNullSafe(seen[k]) for k in keys],
         "left_anti",
     )
-    new_rejects.withColumn("bucket", bucket_of(F.col("extract_id"))).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(f"{rejects_dir}/batch_id={batch_id}")
+    _write_bucketed(new_rejects.withColumn("bucket", bucket_of(F.col("extract_id"))), f"{rejects_dir}/batch_id={batch_id}")
 
 
 def start_snapshot_stream(responses: DataFrame, extract_runs: DataFrame, output_dir: str, checkpoint_dir: str,

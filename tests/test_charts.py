@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.functions.columns import pace_label
-from paceline.plans import charts, series
+from paceline.plans import charts, reference_sql, series
 from paceline.sources import tables
 
+from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
 from test_series import GOLDEN, GOLDEN_SCHEMA
 
 
@@ -111,3 +113,19 @@ def test_trend_matches_least_squares(spark, small_dir):
         assert t.slope_per_30_days == pytest.approx(30 * slope, rel=1e-6, abs=1e-9)
         checked += 1
     assert checked > 0
+
+
+SQL_CHECKED = {
+    "run_pace_points": (charts.run_pace_points, ["chart", "start_date", "y", "y_label", "size_value", "hue_value", "marker_size", "hue_fraction"]),
+    "ride_speed_points": (charts.ride_speed_points, ["chart", "start_date", "y", "y_label", "size_value", "hue_value", "marker_size", "hue_fraction"]),
+    "ride_power_points": (charts.ride_power_points, ["chart", "start_date", "y", "size_value", "hue_value", "marker_size", "hue_fraction"]),
+    "ride_speed_points_by_athlete": (charts.ride_speed_points_by_athlete, ["athlete_id", "chart", "start_date", "y", "size_value", "hue_value", "marker_size", "hue_fraction"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_CHECKED))
+def test_points_match_reference_sql(spark, small_dir, name):
+    job, cols = SQL_CHECKED[name]
+    got = rows_of_spark(job(tables.activities(spark, small_dir)), cols)
+    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load(name), cols)
+    assert_same_rows(got, want)
