@@ -129,3 +129,14 @@ def test_points_match_reference_sql(spark, small_dir, name):
     got = rows_of_spark(job(tables.activities(spark, small_dir)), cols)
     want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load(name), cols)
     assert_same_rows(got, want)
+
+
+def test_trend_and_ranges_match_reference_sql(spark, small_dir):
+    acts = tables.activities(spark, small_dir)
+    con = duck(small_dir, ["activities"])
+    cols = ["athlete_id", "metric", "days", "mean_y", "slope_per_30_days"]
+    assert_same_rows(rows_of_spark(charts.progress_trend_by_athlete(acts), cols),
+                     rows_of_duck(con, reference_sql.load("progress_trend_by_athlete"), cols))
+    cols = ["athlete_id", "chart", "size_min", "size_max", "hue_min", "hue_max", "points"]
+    assert_same_rows(rows_of_spark(charts.chart_legend_ranges(acts), cols),
+                     rows_of_duck(con, reference_sql.load("chart_legend_ranges"), cols))

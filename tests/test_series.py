@@ -128,3 +128,11 @@ def test_wall_clock_timestamps_give_the_same_days(spark):
         a = job(ntz, "2024-01-01", "2024-01-06").drop("average_pace_dt")
         b = job(aware, "2024-01-01", "2024-01-06").drop("average_pace_dt")
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_single_athlete_job_matches_reference_sql(spark, small_dir):
+    acts = tables.activities(spark, small_dir)
+    cols = ["start_date", "moving_time", "distance", "average_heartrate", "distance_km", "average_pace_decimal"]
+    got = rows_of_spark(series.daily_runs_for_athlete(acts, series.most_active_athlete(acts)), cols)
+    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_runs_for_athlete"), cols)
+    assert_same_rows(got, want)
