@@ -3,10 +3,11 @@
 A daily series has one row per date of an inclusive range (per key, when grouped by
 athlete), with NULL measures on days without matching activities.  Instead of the
 textbook ``spine LEFT JOIN facts GROUP BY day``, the spine rows are unioned into the
-aggregation itself: they carry NULL measures, which ``sum`` and ``avg`` ignore, so
-one hash aggregation (partial before the shuffle, final after) yields the gap-free
-series without a join or a sort.  The fact side is pre-aggregated map-side, so a hot
-athlete or day costs one partial row per task, not one shuffled row per activity.
+aggregation itself: they carry NULL measures, which ``sum`` and ``avg`` ignore, so a
+hash aggregation yields the gap-free series without a join or a sort.  The fact side
+is pre-aggregated map-side, so a hot athlete or day costs one partial row per task,
+not one shuffled row per activity; per key, the spine is generated in the partitions
+where it is merged, so it is never shuffled.
 """
 
 from __future__ import annotations
@@ -65,11 +66,19 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def keyed_spine(keys: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Every (key, date) pair: each key row expanded into the date range, no cross join."""
+    """Every (key, date) pair: each key row expanded into the date range, no cross join.
+
+    The keys usually come out of a small shuffle (distinct athletes) that adaptive
+    execution would coalesce into a few partitions, after which the expansion would
+    multiply each row by the number of days inside those few tasks.  Hash-partitioning
+    the keys into the configured shuffle partition count first (an explicit count,
+    which adaptive execution keeps) spreads the spine over that many tasks.
+    """
     if start > end:
         return keys.select("*", F.lit(None).cast("date").alias(DAY)).where(F.lit(False))
     days = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
-    return keys.select("*", F.explode(days).alias(DAY))
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartition(parts, *keys.columns).select("*", F.explode(days).alias(DAY))
 
 
 def day_facts(facts: DataFrame, measures: Sequence[Measure], start: dt.date, end: dt.date,
@@ -88,6 +97,45 @@ def active_days(facts: DataFrame, measures: Sequence[Measure], start: dt.date, e
     return rows.groupBy(*by, DAY).agg(*[m.aggregate() for m in measures])
 
 
+def partial_aggregates(measures: Sequence[Measure]) -> list[Column]:
+    """Mergeable per-day state of each measure: its sum, plus a count for means."""
+    out = []
+    for m in measures:
+        out.append(F.sum(m.input).alias(f"{m.name}__sum"))
+        if m.kind == "rounded_mean":
+            out.append(F.count(m.input).alias(f"{m.name}__n"))
+    return out
+
+
+def final_aggregates(measures: Sequence[Measure]) -> list[Column]:
+    """Measures from merged per-day state: sums of sums, rounded mean = sum / count."""
+    out = []
+    for m in measures:
+        total = F.sum(f"{m.name}__sum")
+        if m.kind == "sum":
+            out.append(total.alias(m.name))
+        else:
+            n = F.sum(f"{m.name}__n")
+            out.append(round_whole(F.when(n > 0, total / n)).alias(m.name))
+    return out
+
+
+def spread_over_spine(partials: DataFrame, keys: DataFrame, measures: Sequence[Measure], start: dt.date,
+                      end: dt.date, by: Sequence[str]) -> DataFrame:
+    """Merge per-(key, day) state onto every (key, date) of the range.
+
+    Both the state and the spine are hash-partitioned by the key into the same number
+    of partitions, so the union keeps that partitioning and the final merge runs where
+    the spine rows were generated: the spine, the largest data here, is never shuffled.
+    """
+    parts = int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    state_cols = [c for c in partials.columns if c not in (*by, DAY)]
+    spine = keyed_spine(keys.select(*by), start, end)
+    filler = spine.select(*by, DAY, *[F.lit(None).cast(partials.schema[c].dataType).alias(c) for c in state_cols])
+    located = partials.select(*by, DAY, *state_cols).repartition(parts, *by)
+    return located.unionByName(filler).groupBy(*by, DAY).agg(*final_aggregates(measures))
+
+
 def gap_free_daily(
     facts: DataFrame,
     measures: Sequence[Measure],
@@ -101,16 +149,17 @@ def gap_free_daily(
 
     ``facts`` must already hold only the rows to measure (e.g. runs).  With ``by``,
     ``keys`` lists every key that gets a spine (e.g. every athlete with any activity),
-    one row per key.  Without ``by`` the spine is just the dates.
+    one row per key.  Without ``by`` the spine is just the dates, at most one row per
+    day, and is unioned straight into the one aggregation.
     """
     rows = day_facts(facts, measures, start, end, by, ts)
     if by:
         if keys is None:
             raise ValueError("a grouped series needs the keys that get a spine")
-        spine = keyed_spine(keys.select(*by), start, end)
-    else:
-        spine = date_spine(facts.sparkSession, start, end)
+        partials = rows.groupBy(*by, DAY).agg(*partial_aggregates(measures))
+        return spread_over_spine(partials, keys, measures, start, end, by)
+    spine = date_spine(facts.sparkSession, start, end)
     filler = spine.select(
-        *by, DAY, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c not in (*by, DAY)]
+        DAY, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c != DAY]
     )
-    return rows.unionByName(filler).groupBy(*by, DAY).agg(*[m.aggregate() for m in measures])
+    return rows.unionByName(filler).groupBy(DAY).agg(*[m.aggregate() for m in measures])

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paceline.functions.columns import as_date, is_ntz, round_whole, utc_date
-from paceline.operators.daily import DAY, keyed_spine
+from paceline.functions.columns import as_date, is_ntz, utc_date
+from paceline.operators.daily import DAY, partial_aggregates, spread_over_spine
 from paceline.plans.series import (
     ATHLETE,
     RIDE_COLUMNS,
@@ -66,14 +66,7 @@ def _day_totals(stream: DataFrame, kind: str, start: dt.date, end: dt.date) -> D
         F.when(counted, day).alias(DAY),
         *[F.when(counted, F.col(m.input)).alias(m.input) for m in measures],
     )
-    aggs = []
-    for m in measures:
-        if m.kind == "sum":
-            aggs.append(F.sum(m.input).alias(m.name))
-        else:
-            aggs.append(F.sum(m.input).alias(f"{m.name}__sum"))
-            aggs.append(F.count(m.input).alias(f"{m.name}__n"))
-    return rows.groupBy(ATHLETE, DAY).agg(*aggs)
+    return rows.groupBy(ATHLETE, DAY).agg(*partial_aggregates(measures))
 
 
 def start_daily_stream(
@@ -120,16 +113,5 @@ def current_series(spark: SparkSession, kind: str, output_dir: str, start=None,
     ).select(ATHLETE, DAY, "v.*")
     keys = latest.select(ATHLETE).distinct()
     facts = latest.where(F.col(DAY).isNotNull())
-    filler = keyed_spine(keys, s, e).select(
-        ATHLETE, DAY, *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in value_cols]
-    )
-    merged = facts.select(ATHLETE, DAY, *value_cols).unionByName(filler)
-    aggs = []
-    for m in measures:
-        if m.kind == "sum":
-            aggs.append(F.sum(m.name).alias(m.name))
-        else:
-            mean = F.sum(f"{m.name}__sum") / F.sum(f"{m.name}__n")
-            aggs.append(round_whole(F.when(F.sum(f"{m.name}__n") > 0, mean)).alias(m.name))
-    daily = merged.groupBy(ATHLETE, DAY).agg(*aggs)
+    daily = spread_over_spine(facts, keys, measures, s, e, [ATHLETE])
     return metrics(daily).select(ATHLETE, *columns)
