@@ -184,7 +184,7 @@ def snapshot_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activities_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the activities table as NDJSON, one folder per athlete; return the lines."""
-    lines = snapshots.export_lines(tables.activities(spark, tables_dir))
+    lines = materialize(snapshots.export_lines(tables.activities(spark, tables_dir)), "export_lines")
     snapshots.write_export(lines, run_folder(spark, "activities_export"))
     return lines
 
