@@ -10,13 +10,16 @@ activity gets a full spine.
 Each micro-batch's updated totals are appended to a changelog folder named after the
 batch id and overwritten if the batch is replayed, so together with the query's
 checkpoint every row counts exactly once across stops and restarts.  The current
-series is the newest changelog row of each (athlete, day), expanded onto the spine.
+series is the newest changelog row of each (athlete, day), expanded onto the spine;
+``compact_changes`` folds the changelog into a published base now and then, so reads
+stay proportional to the state rather than to the number of batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +41,7 @@ from paceline.plans.series import (
     with_athlete_id,
 )
 from paceline.sources.schema import activities_schema
+from paceline.sources.storage import publish, read_published
 
 SERIES = {
     "runs": (RUN_TYPES, RUN_MEASURES, RUN_START, run_metrics, RUN_COLUMNS),
@@ -102,15 +106,38 @@ def start_daily_stream(
     return writer.start()
 
 
+def _newest_state(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Newest totals per (athlete, day): the compacted base, overridden by later batches."""
+    changes = spark.read.parquet(f"{output_dir}/changes")
+    try:
+        base = read_published(spark, f"{output_dir}/base")
+    except (FileNotFoundError, AnalysisException):
+        base = None
+    if base is not None:
+        upto = base.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(upto)).unionByName(base.select(*changes.columns))
+    value_cols = [c for c in changes.columns if c not in (ATHLETE, DAY, "batch_id")]
+    return changes.groupBy(ATHLETE, DAY).agg(
+        F.max_by(F.struct(*value_cols, "batch_id"), F.col("batch_id")).alias("v")
+    ).select(ATHLETE, DAY, "v.*")
+
+
+def compact_changes(spark: SparkSession, output_dir: str) -> str:
+    """Fold the changelog into a new published base of the newest totals per (athlete, day).
+
+    Later reads take the base plus only the batches after it, so reading the series
+    costs the size of the state, not of the whole history of updates.  The base is
+    published as a new version and becomes visible only once completely written.
+    """
+    return publish(_newest_state(spark, output_dir), f"{output_dir}/base")
+
+
 def current_series(spark: SparkSession, kind: str, output_dir: str, start=None, end=None) -> DataFrame:
     """The series as of the last committed micro-batch: newest totals per (athlete, day) on the spine."""
     _, measures, default_start, metrics, columns = SERIES[kind]
     s, e = as_date(start, default_start), as_date(end, None)
-    changes = spark.read.parquet(f"{output_dir}/changes")
-    value_cols = [c for c in changes.columns if c not in (ATHLETE, DAY, "batch_id")]
-    latest = changes.groupBy(ATHLETE, DAY).agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v")
-    ).select(ATHLETE, DAY, "v.*")
+    latest = _newest_state(spark, output_dir).drop("batch_id")
     keys = latest.select(ATHLETE).distinct()
     facts = latest.where(F.col(DAY).isNotNull())
     daily = spread_over_spine(facts, keys, measures, s, e, [ATHLETE])

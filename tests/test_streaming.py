@@ -37,6 +37,7 @@ def test_daily_stream_restarts_and_counts_each_row_once(spark, small_dir, tmp_pa
     land(spark, staged[:1], watched)
     q = daily_stream.start_daily_stream(daily_stream.activity_stream(spark, watched), "runs", out, ck, start, end)
     q.awaitTermination()
+    daily_stream.compact_changes(spark, out)
     land(spark, staged[1:], watched)
     # A restart from the same checkpoint picks up only the newly landed files.
     q = daily_stream.start_daily_stream(daily_stream.activity_stream(spark, watched), "runs", out, ck, start, end)
