@@ -54,7 +54,12 @@ def spread_rows(df: DataFrame) -> DataFrame:
     round-robin; a table stored as many files already has enough partitions and is
     returned unchanged, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) leave placement to the server.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
