@@ -136,3 +136,14 @@ def test_single_athlete_job_matches_reference_sql(spark, small_dir):
     got = rows_of_spark(series.daily_runs_for_athlete(acts, series.most_active_athlete(acts)), cols)
     want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_runs_for_athlete"), cols)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", ["daily_runs", "daily_runs_by_athlete", "daily_runs_for_athlete"])
+def test_pace_instants_match_reference_sql(spark, small_dir, name):
+    job = {"daily_runs": series.daily_runs, "daily_runs_by_athlete": series.daily_runs_by_athlete,
+           "daily_runs_for_athlete": lambda a: series.daily_runs_for_athlete(a, series.most_active_athlete(a))}[name]
+    keys = ["athlete_id", "start_date"] if name.endswith("by_athlete") else ["start_date"]
+    got = job(tables.activities(spark, small_dir)).select(*keys, F.unix_micros("average_pace_dt").alias("us"))
+    con = duck(small_dir, ["activities"])
+    want = con.sql(f"SELECT {', '.join(keys)}, epoch_us(average_pace_dt) AS us FROM ({reference_sql.load(name)})").fetchall()
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
