@@ -8,6 +8,8 @@ import io
 import pytest
 
 from paceline import jobs
+from paceline.plans import charts
+from paceline.sources import tables
 
 # Jobs that only compute (the others write outputs and are exercised elsewhere).
 PURE_JOBS = [
@@ -45,5 +47,9 @@ def test_series_scans_read_few_columns_with_pushed_filters(spark, tiny_dir):
 
 
 def test_points_do_not_build_the_spine(spark, tiny_dir):
-    plan = plan_of(jobs.run_pace_points_by_athlete(spark, tiny_dir))
-    assert "Generate" not in plan
+    # The spine is an explode of a constant array of dates; chart points never need it.
+    for job in (jobs.run_pace_points_by_athlete, jobs.ride_power_points):
+        plan = plan_of(job(spark, tiny_dir))
+        assert "Generate" not in plan
+    report = plan_of(charts.progress_points(tables.activities(spark, tiny_dir), by_athlete=True))
+    assert "UnsafeArrayData" not in report
