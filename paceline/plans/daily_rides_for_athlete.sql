@@ -1,0 +1,31 @@
+-- The daily cycling series of one athlete (the one with the most activities, smallest
+-- id on ties): every UTC date from 2022-03-01 to today LEFT JOIN that athlete's rides.
+WITH acts AS (
+    SELECT *, CASE WHEN json_type(athlete, '$.id') IN ('UBIGINT', 'BIGINT')
+                   THEN CAST(athlete ->> '$.id' AS BIGINT) END AS athlete_id
+    FROM activities
+),
+chosen AS (
+    SELECT athlete_id FROM acts WHERE athlete_id IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, athlete_id LIMIT 1
+),
+days AS (
+    SELECT CAST(d AS DATE) AS start_date
+    FROM generate_series(DATE '2022-03-01', CAST(timezone('UTC', now()) AS DATE), INTERVAL 1 DAY) t(d)
+),
+series AS (
+    SELECT days.start_date,
+           CAST(sum(a.moving_time) AS BIGINT) AS moving_time,
+           sum(a.distance) AS distance,
+           sum(a.total_elevation_gain) AS total_elevation_gain,
+           round(avg(a.average_watts)) AS average_watts
+    FROM days
+    LEFT JOIN acts a
+      ON CAST(timezone('UTC', a.start_date) AS DATE) = days.start_date AND a.type IN ('Ride', 'VirtualRide')
+     AND a.athlete_id = (SELECT athlete_id FROM chosen)
+    GROUP BY 1
+)
+SELECT start_date, moving_time, distance, total_elevation_gain, average_watts,
+       distance / 1000 AS distance_km,
+       (distance / 1000) / nullif(moving_time / 3600, 0) AS average_speed
+FROM series

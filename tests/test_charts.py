@@ -140,3 +140,13 @@ def test_trend_and_ranges_match_reference_sql(spark, small_dir):
     cols = ["athlete_id", "chart", "size_min", "size_max", "hue_min", "hue_max", "points"]
     assert_same_rows(rows_of_spark(charts.chart_legend_ranges(acts), cols),
                      rows_of_duck(con, reference_sql.load("chart_legend_ranges"), cols))
+
+
+@pytest.mark.parametrize("name", ["run_pace_points_by_athlete", "ride_power_points_by_athlete"])
+def test_by_athlete_points_match_reference_sql(spark, small_dir, name):
+    job = getattr(charts, name)
+    cols = ["athlete_id", "chart", "start_date", "y", "y_label", "size_value", "hue_value", "marker_size", "hue_fraction"]
+    got = rows_of_spark(job(tables.activities(spark, small_dir)), cols)
+    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load(name), cols)
+    assert got and len(got) == len(want)
+    assert_same_rows(got, want)

@@ -147,3 +147,10 @@ def test_pace_instants_match_reference_sql(spark, small_dir, name):
     con = duck(small_dir, ["activities"])
     want = con.sql(f"SELECT {', '.join(keys)}, epoch_us(average_pace_dt) AS us FROM ({reference_sql.load(name)})").fetchall()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_single_athlete_rides_match_reference_sql(spark, small_dir):
+    acts = tables.activities(spark, small_dir)
+    got = rows_of_spark(series.daily_rides_for_athlete(acts, series.most_active_athlete(acts)), series.RIDE_COLUMNS)
+    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_rides_for_athlete"), series.RIDE_COLUMNS)
+    assert_same_rows(got, want)
