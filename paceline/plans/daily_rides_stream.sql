@@ -1,0 +1,33 @@
+-- Once the activity stream is fully consumed, the streamed cycling series equals the
+-- per-athlete series over the same rows: every athlete with any activity, every UTC
+-- date of the range, that athlete's rides of the day.
+WITH acts AS (
+    SELECT *, CASE WHEN json_type(athlete, '$.id') IN ('UBIGINT', 'BIGINT')
+                   THEN CAST(athlete ->> '$.id' AS BIGINT) END AS athlete_id
+    FROM activities
+),
+days AS (
+    SELECT CAST(d AS DATE) AS start_date
+    FROM generate_series(DATE '2022-03-01', CAST(timezone('UTC', now()) AS DATE), INTERVAL 1 DAY) t(d)
+),
+spine AS (
+    SELECT a.athlete_id, days.start_date
+    FROM (SELECT DISTINCT athlete_id FROM acts WHERE athlete_id IS NOT NULL) a, days
+),
+series AS (
+    SELECT s.athlete_id, s.start_date,
+           CAST(sum(a.moving_time) AS BIGINT) AS moving_time,
+           sum(a.distance) AS distance,
+           sum(a.total_elevation_gain) AS total_elevation_gain,
+           round(avg(a.average_watts)) AS average_watts
+    FROM spine s
+    LEFT JOIN acts a
+      ON a.athlete_id = s.athlete_id
+     AND CAST(timezone('UTC', a.start_date) AS DATE) = s.start_date
+     AND a.type IN ('Ride', 'VirtualRide')
+    GROUP BY 1, 2
+)
+SELECT athlete_id, start_date, moving_time, distance, total_elevation_gain, average_watts,
+       distance / 1000 AS distance_km,
+       (distance / 1000) / nullif(moving_time / 3600, 0) AS average_speed
+FROM series

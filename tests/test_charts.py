@@ -150,3 +150,14 @@ def test_by_athlete_points_match_reference_sql(spark, small_dir, name):
     want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load(name), cols)
     assert got and len(got) == len(want)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("by_athlete", [False, True])
+def test_report_matches_reference_sql(spark, small_dir, by_athlete):
+    cols = (["athlete_id"] if by_athlete else []) + [
+        "chart", "start_date", "y", "y_label", "size_value", "hue_value", "marker_size", "hue_fraction"]
+    name = "progress_report_by_athlete" if by_athlete else "progress_report"
+    got = rows_of_spark(charts.progress_points(tables.activities(spark, small_dir), by_athlete=by_athlete), cols)
+    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load(name), cols)
+    assert got and len(got) == len(want)
+    assert_same_rows(got, want)

@@ -6,10 +6,13 @@ import json
 
 from pyspark.sql import functions as F
 
-from paceline.plans import extract, series
+from paceline import jobs
+from paceline.plans import extract, reference_sql, series
 from paceline.sources import tables
 from paceline.streaming import daily_stream, extract_stream
 
+from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
 
 def split_copy(df, folder, parts):
     """Write ``df`` as ``parts`` separate file groups, returning the paths to land one by one."""
@@ -83,3 +86,11 @@ def test_snapshot_stream_restarts_without_losing_or_repeating(spark, small_dir,
     bad = {(r.extract_id, r.id) for r in extract_stream.emitted_rejects(spark, out).where("reason = 'bad_detail'").collect()}
     want_bad = {(r.extract_id, r.id) for r in extract.extract_rejects(runs, pages, details).where("reason = 'bad_detail'").collect()}
     assert bad == want_bad
+
+
+def test_stream_job_matches_reference_sql(spark, small_dir):
+    cols = ["athlete_id", "start_date", "moving_time", "distance", "total_elevation_gain", "average_watts",
+            "distance_km", "average_speed"]
+    got = rows_of_spark(jobs.daily_rides_stream(spark, small_dir), cols)
+    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_rides_stream"), cols)
+    assert_same_rows(got, want)
