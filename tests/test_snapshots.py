@@ -9,12 +9,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.plans import snapshots
+from paceline.plans import reference_sql, snapshots
 from paceline.sources import tables
 from paceline.sources.schema import COLUMN_NAMES, activities_schema
 from paceline.sources.storage import latest_version, publish, read_published
 
 import bruteforce
+from helpers import duck, rows_of_duck, rows_of_spark
 
 LINES_SCHEMA = "snapshot string, landed_at timestamp, line_no bigint, line string"
 UTC = dt.timezone.utc
@@ -140,3 +141,15 @@ def test_failed_publish_keeps_previous_version(spark, tmp_path):
         publish(bad, root)
     assert latest_version(spark, root) == first
     assert sorted(r.x for r in read_published(spark, root).collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("name,cols", [
+    ("snapshot_validation", ["snapshot", "line_no", "reason", "detail"]),
+    ("snapshot_schema_drift", ["field", "problem", "lines", "files"]),
+    ("snapshot_file_status", ["snapshot", "athlete_id", "lines", "documents", "failing", "loadable", "newest"]),
+])
+def test_snapshot_jobs_match_reference_sql(spark, landed_dir, name, cols):
+    job = getattr(snapshots, name)
+    got = rows_of_spark(job(tables.snapshot_lines(spark, landed_dir)), cols)
+    want = rows_of_duck(duck(landed_dir, ["snapshot_lines"]), reference_sql.load(name), cols)
+    assert got and got == want
