@@ -75,8 +75,13 @@ def as_date(value: dt.date | str | None, default: dt.date | str | None) -> dt.da
 
 
 def round_whole(x: Column | str) -> Column:
-    """Round to a whole number, halves away from zero, staying a double."""
-    return F.round(col(x), 0)
+    """Round to a whole number, halves away from zero, staying a double.
+
+    The value is first taken to nine decimal places: a mean of readings such as 134.2
+    and 134.8 is exactly 134.5, but binary floating-point sums in some orders give
+    134.4999...; without the first step that half would round down.
+    """
+    return F.round(F.round(col(x), 9), 0)
 
 
 def distance_km(metres: Column | str) -> Column:

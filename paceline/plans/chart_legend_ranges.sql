@@ -10,7 +10,7 @@ WITH acts AS (
 athletes AS (SELECT DISTINCT athlete_id FROM acts WHERE athlete_id IS NOT NULL),
 runs AS (
     SELECT athlete_id, sum(distance) / 1000 AS km, (sum(moving_time) / 60) / nullif(sum(distance) / 1000, 0) AS y,
-           round(avg(average_heartrate)) AS hue
+           round(round(avg(average_heartrate), 9)) AS hue
     FROM acts
     WHERE athlete_id IS NOT NULL AND type = 'Run'
       AND day BETWEEN DATE '2022-07-01' AND CAST(timezone('UTC', now()) AS DATE)
@@ -18,7 +18,7 @@ runs AS (
 ),
 rides AS (
     SELECT athlete_id, sum(distance) / 1000 AS km, (sum(distance) / 1000) / nullif(sum(moving_time) / 3600, 0) AS speed,
-           round(avg(average_watts)) AS power, sum(total_elevation_gain) AS hue
+           round(round(avg(average_watts), 9)) AS power, sum(total_elevation_gain) AS hue
     FROM acts
     WHERE athlete_id IS NOT NULL AND type IN ('Ride', 'VirtualRide')
       AND day BETWEEN DATE '2022-03-01' AND CAST(timezone('UTC', now()) AS DATE)

@@ -18,7 +18,7 @@ series AS (
            CAST(sum(a.moving_time) AS BIGINT) AS moving_time,
            sum(a.distance) AS distance,
            sum(a.total_elevation_gain) AS total_elevation_gain,
-           round(avg(a.average_watts)) AS average_watts
+           round(round(avg(a.average_watts), 9)) AS average_watts
     FROM spine s
     LEFT JOIN acts a
       ON a.athlete_id = s.athlete_id

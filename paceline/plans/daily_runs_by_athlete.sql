@@ -17,7 +17,7 @@ series AS (
     SELECT s.athlete_id, s.start_date,
            CAST(sum(a.moving_time) AS BIGINT) AS moving_time,
            sum(a.distance) AS distance,
-           round(avg(a.average_heartrate)) AS average_heartrate
+           round(round(avg(a.average_heartrate), 9)) AS average_heartrate
     FROM spine s
     LEFT JOIN acts a
       ON a.athlete_id = s.athlete_id

@@ -17,7 +17,7 @@ series AS (
     SELECT days.start_date,
            CAST(sum(a.moving_time) AS BIGINT) AS moving_time,
            sum(a.distance) AS distance,
-           round(avg(a.average_heartrate)) AS average_heartrate
+           round(round(avg(a.average_heartrate), 9)) AS average_heartrate
     FROM days
     LEFT JOIN acts a
       ON CAST(timezone('UTC', a.start_date) AS DATE) = days.start_date AND a.type = 'Run'

@@ -5,7 +5,7 @@ SELECT * FROM (
     WITH days AS (
         SELECT CAST(timezone('UTC', start_date) AS DATE) AS start_date,
                sum(moving_time) AS moving_time, sum(distance) AS distance,
-               round(avg(average_heartrate)) AS average_heartrate
+               round(round(avg(average_heartrate), 9)) AS average_heartrate
         FROM activities
         WHERE type = 'Run'
           AND CAST(timezone('UTC', start_date) AS DATE) BETWEEN DATE '2022-07-01' AND CAST(timezone('UTC', now()) AS DATE)
@@ -61,7 +61,7 @@ SELECT * FROM (
     WITH days AS (
         SELECT CAST(timezone('UTC', start_date) AS DATE) AS start_date,
                sum(distance) AS distance, sum(total_elevation_gain) AS total_elevation_gain,
-               round(avg(average_watts)) AS average_watts
+               round(round(avg(average_watts), 9)) AS average_watts
         FROM activities
         WHERE type IN ('Ride', 'VirtualRide')
           AND CAST(timezone('UTC', start_date) AS DATE) BETWEEN DATE '2022-03-01' AND CAST(timezone('UTC', now()) AS DATE)

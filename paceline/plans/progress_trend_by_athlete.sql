@@ -17,7 +17,7 @@ runs AS (
 rides AS (
     SELECT athlete_id, day,
            (sum(distance) / 1000) / nullif(sum(moving_time) / 3600, 0) AS speed,
-           round(avg(average_watts)) AS power
+           round(round(avg(average_watts), 9)) AS power
     FROM acts
     WHERE athlete_id IS NOT NULL AND type IN ('Ride', 'VirtualRide')
       AND day BETWEEN DATE '2022-03-01' AND CAST(timezone('UTC', now()) AS DATE)

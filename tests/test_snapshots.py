@@ -9,13 +9,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.plans import reference_sql, snapshots
+from paceline.plans import reference_sql, series, snapshots
 from paceline.sources import tables
 from paceline.sources.schema import COLUMN_NAMES, activities_schema
 from paceline.sources.storage import latest_version, publish, read_published
 
 import bruteforce
-from helpers import duck, rows_of_duck, rows_of_spark
+from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 LINES_SCHEMA = "snapshot string, landed_at timestamp, line_no bigint, line string"
 UTC = dt.timezone.utc
@@ -153,3 +153,15 @@ def test_snapshot_jobs_match_reference_sql(spark, landed_dir, name, cols):
     got = rows_of_spark(job(tables.snapshot_lines(spark, landed_dir)), cols)
     want = rows_of_duck(duck(landed_dir, ["snapshot_lines"]), reference_sql.load(name), cols)
     assert got and got == want
+
+
+@pytest.mark.parametrize("kind", ["runs", "rides"])
+def test_series_after_merge_match_reference_sql(spark, landed_dir, kind):
+    merged = snapshots.activities_history_merge(tables.activities(spark, landed_dir), tables.snapshot_lines(spark, landed_dir))
+    job = series.daily_runs_by_athlete if kind == "runs" else series.daily_rides_by_athlete
+    cols = ["athlete_id", "start_date", "moving_time", "distance"] + (
+        ["average_heartrate", "distance_km", "average_pace_decimal"] if kind == "runs"
+        else ["total_elevation_gain", "average_watts", "distance_km", "average_speed"])
+    got = rows_of_spark(job(merged), cols)
+    want = rows_of_duck(duck(landed_dir, ["activities", "snapshot_lines"]), reference_sql.load(f"daily_{kind}_after_merge"), cols)
+    assert_same_rows(got, want)
