@@ -94,3 +94,11 @@ def test_stream_job_matches_reference_sql(spark, small_dir):
     got = rows_of_spark(jobs.daily_rides_stream(spark, small_dir), cols)
     want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_rides_stream"), cols)
     assert_same_rows(got, want)
+
+
+def test_snapshot_stream_job_matches_reference_sql(spark, small_dir):
+    cols = ["extract_id", "page", "pos", "id", "line"]
+    got = rows_of_spark(jobs.extract_snapshot_stream(spark, small_dir), cols)
+    want = rows_of_duck(duck(small_dir, ["extract_runs", "list_pages", "activity_details"]),
+                        reference_sql.load("extract_snapshot_stream"), cols)
+    assert got and got == want
