@@ -196,6 +196,11 @@ def activities_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of each athlete's newest landed snapshot file (lines that fit the schema)."""
+    return snapshots.load_latest_snapshots(tables.snapshot_lines(spark, tables_dir), strict=False)
+
+
 def _merged_history(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     merged = snapshots.activities_history_merge(
         tables.activities(spark, tables_dir), tables.snapshot_lines(spark, tables_dir)
