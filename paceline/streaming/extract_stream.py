@@ -100,13 +100,17 @@ def _process(batch: DataFrame, batch_id: int, extract_runs: DataFrame, output_di
         rows.unpersist()
 
 
-def _write_bucketed(df: DataFrame, path: str) -> None:
-    """Write one batch's rows, one file per touched bucket."""
-    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+def _write_bucketed(df: DataFrame, path: str, *order: str) -> None:
+    """Write one batch's rows into bucket folders, a few files per touched bucket.
+
+    Rows are range-partitioned by bucket, extract and ``order``, so a bucket's rows
+    go to few tasks, yet one very large extract is still split over several.
+    """
+    df.repartitionByRange("bucket", "extract_id", *order).write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def _process_rows(spark, rows, batch_id, extract_runs, landed_dir, emitted_dir, rejects_dir) -> None:
-    _write_bucketed(rows, f"{landed_dir}/batch_id={batch_id}")
+    _write_bucketed(rows, f"{landed_dir}/batch_id={batch_id}", "kind", "page", "id")
     touched_buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
     if not touched_buckets:
         for d, schema in ((emitted_dir, _EMITTED), (rejects_dir, _REJECTS)):
@@ -133,7 +137,9 @@ def _process_rows(spark, rows, batch_id, extract_runs, landed_dir, emitted_dir,
     )
     lines = extract.snapshot_lines_of(paired)
     fresh = lines.join(previous.select("extract_id", "page", "pos"), ["extract_id", "page", "pos"], "left_anti")
-    _write_bucketed(fresh.withColumn("bucket", bucket_of(F.col("extract_id"))), f"{emitted_dir}/batch_id={batch_id}")
+    _write_bucketed(
+        fresh.withColumn("bucket", bucket_of(F.col("extract_id"))), f"{emitted_dir}/batch_id={batch_id}", "page", "pos"
+    )
 
     final = extract.rejects_of(status, paired).where(F.col("reason").isin(ERROR_PAGE, "bad_detail"))
     seen = spark.read.schema(_REJECTS).parquet(rejects_dir).where(
@@ -145,7 +151,9 @@ def _process_rows(spark, rows, batch_id, extract_runs, landed_dir, emitted_dir,
         [final[k].eqNullSafe(seen[k]) for k in keys],
         "left_anti",
     )
-    _write_bucketed(new_rejects.withColumn("bucket", bucket_of(F.col("extract_id"))), f"{rejects_dir}/batch_id={batch_id}")
+    _write_bucketed(
+        new_rejects.withColumn("bucket", bucket_of(F.col("extract_id"))), f"{rejects_dir}/batch_id={batch_id}", "reason", "id"
+    )
 
 
 def start_snapshot_stream(responses: DataFrame, extract_runs: DataFrame, output_dir: str, checkpoint_dir: str,
