@@ -45,3 +45,20 @@ def test_export_job_loads_back_to_the_table(spark, small_dir):
     folders = {os.path.basename(p) for p in glob.glob(os.path.join(root.removeprefix("file:"), "data", "version=*", "athlete_id=*"))}
     athletes = {r.athlete_id for r in lines.select("athlete_id").distinct().collect()}
     assert folders == {f"athlete_id={a}" if a is not None else "athlete_id=__HIVE_DEFAULT_PARTITION__" for a in athletes}
+
+
+def test_after_merge_job_writes_history_and_series(spark, small_dir):
+    series_df = jobs.daily_rides_after_merge(spark, small_dir)
+    root = newest_run(spark, "daily_rides_after_merge")
+    merged = read_published(spark, f"{root}/activities")
+    want = snapshots.activities_history_merge(tables.activities(spark, small_dir), tables.snapshot_lines(spark, small_dir))
+    assert sorted(r.id for r in merged.select("id").collect()) == sorted(r.id for r in want.select("id").collect())
+    published = read_published(spark, f"{root}/daily_rides")
+    assert published.exceptAll(series_df).count() == 0 and series_df.exceptAll(published).count() == 0
+
+
+def test_report_job_publishes_three_charts(spark, small_dir):
+    points = jobs.progress_report(spark, small_dir)
+    root = newest_run(spark, "progress_report")
+    assert {r.unit for r in committed_versions(spark, root).collect()} == {"run", "ride_speed", "ride_power"}
+    assert {r.chart for r in points.select("chart").distinct().collect()} <= {"run", "ride_speed", "ride_power"}
