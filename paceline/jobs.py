@@ -22,18 +22,22 @@ from paceline.streaming import daily_stream, extract_stream
 
 
 def daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily running series of all activities (2022-07-01 to today, UTC days)."""
     return series.daily_runs(tables.activities(spark, tables_dir))
 
 
 def daily_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily cycling series of all activities (2022-03-01 to today, UTC days)."""
     return series.daily_rides(tables.activities(spark, tables_dir))
 
 
 def daily_runs_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily running series of every athlete with any activity, one row per athlete and date."""
     return series.daily_runs_by_athlete(tables.activities(spark, tables_dir))
 
 
 def daily_rides_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cycling series of every athlete with any activity, one row per athlete and date."""
     return series.daily_rides_by_athlete(tables.activities(spark, tables_dir))
 
 
@@ -50,34 +54,42 @@ def daily_rides_for_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pace_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running chart points: pace per day, sized by distance, coloured by heart rate."""
     return charts.run_pace_points(tables.activities(spark, tables_dir))
 
 
 def ride_speed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycling chart points: speed per day, sized by distance, coloured by elevation gain."""
     return charts.ride_speed_points(tables.activities(spark, tables_dir))
 
 
 def ride_power_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycling chart points: rounded mean power per day, sized by distance, coloured by elevation gain."""
     return charts.ride_power_points(tables.activities(spark, tables_dir))
 
 
 def run_pace_points_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running chart points of every athlete, scaled per athlete."""
     return charts.run_pace_points_by_athlete(tables.activities(spark, tables_dir))
 
 
 def ride_speed_points_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycling speed chart points of every athlete, scaled per athlete."""
     return charts.ride_speed_points_by_athlete(tables.activities(spark, tables_dir))
 
 
 def ride_power_points_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycling power chart points of every athlete, scaled per athlete."""
     return charts.ride_power_points_by_athlete(tables.activities(spark, tables_dir))
 
 
 def chart_legend_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and colour extents and plotted-point counts per athlete and chart."""
     return charts.chart_legend_ranges(tables.activities(spark, tables_dir))
 
 
 def progress_trend_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trend per athlete of daily run pace, ride speed and ride power."""
     return charts.progress_trend_by_athlete(tables.activities(spark, tables_dir))
 
 
@@ -97,32 +109,39 @@ def progress_report_by_athlete(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def activity_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity ids stored more than once, with row and distinct-version counts."""
     return activity_reports.activity_duplicates_report(tables.activities(spark, tables_dir))
 
 
 def approx_daily_active_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active athletes per UTC day."""
     return activity_reports.approx_daily_active_athletes(tables.activities(spark, tables_dir))
 
 
 def approx_run_pace_quantiles_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile run pace per athlete."""
     return activity_reports.approx_run_pace_quantiles_by_athlete(tables.activities(spark, tables_dir))
 
 
 def activities_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored activities of each extract run's athlete strictly inside its lookback window."""
     return activity_reports.activities_in_window(
         tables.extract_runs(spark, tables_dir), tables.activities(spark, tables_dir)
     )
 
 
 def extract_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract run: listing status, pages landed and used, ids listed."""
     return extract.extract_completeness(tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir))
 
 
 def listed_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per summary on the used pages of complete extracts."""
     return extract.listed_summaries(tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir))
 
 
 def detail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed occurrence paired with its landed detail body."""
     return extract.detail_lookup(
         tables.extract_runs(spark, tables_dir),
         tables.list_pages(spark, tables_dir),
@@ -147,6 +166,7 @@ def extract_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incomplete or error-page extracts, and listed ids without a usable detail."""
     return extract.extract_rejects(
         tables.extract_runs(spark, tables_dir),
         tables.list_pages(spark, tables_dir),
@@ -155,10 +175,12 @@ def extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_request_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API requests each complete extract costs, against the rate limits."""
     return extract.extract_request_budget(tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir))
 
 
 def extract_window_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable documents the strict lookback window leaves out, and on which side."""
     return extract.extract_window_drops(
         tables.extract_runs(spark, tables_dir),
         tables.list_pages(spark, tables_dir),
@@ -175,10 +197,12 @@ def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offending fields per problem across landed snapshot lines, with line and file counts."""
     return snapshots.snapshot_schema_drift(tables.snapshot_lines(spark, tables_dir))
 
 
 def snapshot_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed snapshot file: size, failing lines, strict-load verdict and newest flag."""
     return snapshots.snapshot_file_status(tables.snapshot_lines(spark, tables_dir))
 
 
