@@ -19,6 +19,7 @@ _EPOCH = dt.date(1970, 1, 1)
 
 
 def col(c: Column | str) -> Column:
+    """A column given by name or already as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -64,6 +65,7 @@ def today_utc() -> dt.date:
 
 
 def as_date(value: dt.date | str | None, default: dt.date | str | None) -> dt.date:
+    """A date parameter: ``value``, else ``default``, else today's UTC date; ISO text accepted."""
     v = default if value is None else value
     if v is None:
         return today_utc()
@@ -85,6 +87,7 @@ def round_whole(x: Column | str) -> Column:
 
 
 def distance_km(metres: Column | str) -> Column:
+    """Metres to kilometres."""
     return col(metres) / F.lit(1000.0)
 
 

@@ -13,8 +13,10 @@ _HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def load(name: str) -> str:
+    """The reference SQL of job ``name``."""
     return (_HERE / f"{name}.sql").read_text()

@@ -17,6 +17,7 @@ SNAPSHOT_LINES = "snapshot_lines"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -26,22 +27,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def activities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed activities table."""
     return read_table(spark, base_dir, ACTIVITIES)
 
 
 def extract_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per scheduled extract run: athlete, clock and lookback window."""
     return read_table(spark, base_dir, EXTRACT_RUNS)
 
 
 def list_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed responses of the activity-list endpoint, one row per page."""
     return read_table(spark, base_dir, LIST_PAGES)
 
 
 def activity_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed responses of the activity-detail endpoint, one row per requested id."""
     return read_table(spark, base_dir, ACTIVITY_DETAILS)
 
 
 def snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed NDJSON snapshot files, one row per line."""
     return read_table(spark, base_dir, SNAPSHOT_LINES)
 
 

@@ -69,6 +69,7 @@ _REJECTS = T.StructType(
 
 
 def bucket_of(extract_id) -> F.Column:
+    """The landed-table bucket of an extract: a stable hash of its id."""
     return F.pmod(F.xxhash64(extract_id), F.lit(BUCKETS)).cast("int")
 
 
