@@ -4,11 +4,14 @@ The join is exact and never lists all pairs of a group:
 
 1. Every text becomes its sorted set of hashed shingles.  Equal sets are one node from
    here on, so exact copies cost nothing further.
-2. Each node meets the smallest node that shares one of a few minimum hashes.  Links that
-   the exact test confirms tie large families of near copies together in linear work.
+2. Each node meets the smallest node of every group that shares one of a few minimum hashes;
+   the closest is tested.  Confirmed links tie large families of near copies together in
+   linear work.
 3. A similar pair must share one of its rarest shingles (its prefix).  Shingles whose nodes
    all belong to one family need no more work.  The others form tiles, one for each shingle
-   and size band; only nodes of different families meet in a tile.
+   and size band; only nodes of different families meet in a tile.  At first all meet one
+   head of the tile, and the closest pair of two families is tested; after that all nodes
+   that still belong to different families meet each other, so no link is missed.
 4. A hashed bitmap of every node bounds a pair's overlap from above by counting differing
    bits.  Pairs that pass are settled by intersecting their sorted sets.
 
@@ -120,19 +123,23 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, f"key {kind}, n long, node long, bits array<long>, meet array<long>, prefix array<long>")
 
 
-def _within_bound(percent: int) -> Column:
-    """Whether the bitmaps of ``a`` and ``b`` leave room for enough overlap.
+def _differing() -> Column:
+    """Bits in which the bitmaps of ``a`` and ``b`` differ: each is at least one shingle that only one set holds."""
+    return sum((F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(LONGS)), F.lit(0))
 
-    Each differing bit is at least one shingle that only one of the two sets holds.
-    """
-    differing = sum((F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(LONGS)), F.lit(0))
-    return differing * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
 
+def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int, closest_of: list[str] | None = None) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes that are truly similar, by bitmap bound and then by their whole sets.
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes that are truly similar, by bitmap bound and then by their whole sets."""
+    With ``closest_of``, only the pair with the fewest differing bits is tested for each
+    value of those columns.
+    """
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"))
-    close = materialize(pairs.join(side("b"), "b").join(side("a"), "a").where(_within_bound(percent)).select("a", "b"))
+    near = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("differing", _differing()).withColumn("total", F.col("a_n") + F.col("b_n"))
+    close = near.where(f"differing * {100 + percent} <= total * {100 - percent}")
+    if closest_of:
+        close = close.groupBy(*[F.col(c).alias(f"of_{c}") for c in closest_of]).agg(F.min(F.struct(F.col("differing") / F.col("total"), "a", "b")).alias("best")).select("best.a", "best.b")
+    close = materialize(close.select("a", "b").distinct())
     wanted = texts.sparkSession.sparkContext.broadcast(bitmaps.build(close.select(F.explode(F.array("a", "b")).alias("node")), "node"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,15 +161,18 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(similar))
 
     sets = texts.select("text").mapInArrow(sets_of, "node long, members binary").dropDuplicates(["node"])
-    sets = materialize(sets)
     member = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"{name}_members"))
     # The smaller node of a pair may be the centre of a large family, so it joins while rows are narrow.
     both = close.join(member("b"), "b").join(member("a"), "a").select("a", "b", "a_members", "b_members")
     return both.mapInArrow(overlap, "a long, b long")
 
 
-def _tiles(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of different families that share a rare shingle and could be similar."""
+def _tiles(sketches: DataFrame, families: DataFrame, percent: int, heads: bool) -> DataFrame:
+    """Pairs of nodes of different families that share a rare shingle and could be similar.
+
+    With ``heads``, nodes meet only one node of each tile, chosen by a hash.  Columns:
+    ``a``, ``b`` (the smaller node) and ``most``, ``least`` (the families).
+    """
     known = sketches.where("n > 0").join(families, "node", "left").select("prefix", F.coalesce("component", "node").alias("family"))
     mixed = known.select("family", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
     shared = sketches.sparkSession.sparkContext.broadcast(bitmaps.build(mixed, "shingle"))
@@ -184,6 +194,11 @@ def _tiles(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     ratio = math.log(100 / percent * 1.0001) if percent < 100 else math.log(2)
     rows = sketches.where("n > 0").select("node", "n", "prefix").mapInArrow(members, "node long, n long, shingle long, place long").distinct()
     rows = materialize(rows.join(families, "node", "left").select("node", "n", "shingle", "place", F.coalesce("component", "node").alias("family"), F.floor(F.log("n") / ratio).alias("band")))
+    ordered = lambda a, b, x, y: [F.greatest(x, y).alias(a), F.least(x, y).alias(b)]
+    if heads:
+        head = rows.groupBy("shingle", "band").agg(F.min(F.struct(F.xxhash64("family", "shingle"), "node", "family")).alias("head"))
+        meet = rows.join(head, ["shingle", "band"]).select(*[F.col(c).alias(f"x_{c}") for c in ("node", "family")], F.col("head.node").alias("y_node"), F.col("head.family").alias("y_family"))
+        return meet.where("x_family <> y_family").select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
     left = rows.where(f"place < n - ceil({2 * percent} * n / {100 + percent}) + 1").select(
         "shingle", "band", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "family")]
     )
@@ -192,7 +207,7 @@ def _tiles(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
         "x_family <> y_family and (x_n < y_n or x_n = y_n and x_node < y_node)"
         f" and 100 * x_n >= {percent} * y_n and {100 + percent} * least(x_n - x_place, y_n - y_place) >= {percent} * (x_n + y_n)"
     )
-    return meet.select(F.greatest("x_node", "y_node").alias("a"), F.least("x_node", "y_node").alias("b")).distinct()
+    return meet.select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -208,11 +223,14 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     nodes = sketches.where("n > 0").select("node", "n", "bits", "meet").dropDuplicates(["node"])
     met = nodes.select("node", F.posexplode("meet").alias("k", "least_hash"))
     centres = met.groupBy("k", "least_hash").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
-    first = met.join(centres, ["k", "least_hash"]).where("node <> b").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b"))
-    links = materialize(_confirmed(first, nodes, texts, words, percent))
-    families = components(links)
-    more = materialize(_confirmed(_tiles(sketches, families, percent), nodes, texts, words, percent))
-    groups = components(links.unionByName(more))
+    first = met.join(centres, ["k", "least_hash"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    links = materialize(_confirmed(first, nodes, texts, words, percent, ["a"]))
+    groups = components(links)
+    for heads in (True, False):
+        pairs = _tiles(sketches, groups, percent, heads)
+        more = _confirmed(pairs, nodes, texts, words, percent, ["most", "least"] if heads else None)
+        links = materialize(links.unionByName(more))
+        groups = components(links)
     placed = sketches.select("key", "n", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     # Texts without shingles have no group; a spread key keeps them from meeting in one task.
     least = placed.where("n > 0").groupBy("group").agg(F.min("key").alias("least"))
