@@ -167,11 +167,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     return both.mapInArrow(overlap, "a long, b long")
 
 
-def _tiles(sketches: DataFrame, families: DataFrame, percent: int, heads: bool) -> DataFrame:
-    """Pairs of nodes of different families that share a rare shingle and could be similar.
+def _tiles(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Members of all tiles: ``shingle``, size ``band``, ``node``, its set size ``n`` and the shingle's ``place`` in its prefix.
 
-    With ``heads``, nodes meet only one node of each tile, chosen by a hash.  Columns:
-    ``a``, ``b`` (the smaller node) and ``most``, ``least`` (the families).
+    Shingles that occur in one family only are left out.
     """
     known = sketches.where("n > 0").join(families, "node", "left").select("prefix", F.coalesce("component", "node").alias("family"))
     mixed = known.select("family", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
@@ -193,12 +192,23 @@ def _tiles(sketches: DataFrame, families: DataFrame, percent: int, heads: bool)
 
     ratio = math.log(100 / percent * 1.0001) if percent < 100 else math.log(2)
     rows = sketches.where("n > 0").select("node", "n", "prefix").mapInArrow(members, "node long, n long, shingle long, place long").distinct()
-    rows = materialize(rows.join(families, "node", "left").select("node", "n", "shingle", "place", F.coalesce("component", "node").alias("family"), F.floor(F.log("n") / ratio).alias("band")))
+    return materialize(rows.withColumn("band", F.floor(F.log("n") / ratio)))
+
+
+def _meetings(tiles: DataFrame, families: DataFrame, percent: int, heads: bool) -> DataFrame:
+    """Pairs of nodes of different families that meet in a tile and could be similar.
+
+    With ``heads``, nodes meet only one node of each tile, chosen by a hash.  Columns:
+    ``a``, ``b`` (the smaller node) and ``most``, ``least`` (the families).
+    """
+    rows = tiles.join(families, "node", "left").select("node", "n", "shingle", "place", "band", F.coalesce("component", "node").alias("family"))
     ordered = lambda a, b, x, y: [F.greatest(x, y).alias(a), F.least(x, y).alias(b)]
     if heads:
         head = rows.groupBy("shingle", "band").agg(F.min(F.struct(F.xxhash64("family", "shingle"), "node", "family")).alias("head"))
         meet = rows.join(head, ["shingle", "band"]).select(*[F.col(c).alias(f"x_{c}") for c in ("node", "family")], F.col("head.node").alias("y_node"), F.col("head.family").alias("y_family"))
         return meet.where("x_family <> y_family").select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
+    mixed = rows.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("shingle")
+    rows = materialize(rows.join(mixed, "shingle"))
     left = rows.where(f"place < n - ceil({2 * percent} * n / {100 + percent}) + 1").select(
         "shingle", "band", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "family")]
     )
@@ -226,8 +236,9 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     first = met.join(centres, ["k", "least_hash"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     links = materialize(_confirmed(first, nodes, texts, words, percent, ["a"]))
     groups = components(links)
+    tiles = _tiles(sketches, groups, percent)
     for heads in (True, False):
-        pairs = _tiles(sketches, groups, percent, heads)
+        pairs = _meetings(tiles, groups, percent, heads)
         more = _confirmed(pairs, nodes, texts, words, percent, ["most", "least"] if heads else None)
         links = materialize(links.unionByName(more))
         groups = components(links)
