@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paceline.llm import bitmaps, corpus
-from paceline.llm.words import NON_LETTERS, mix, owners, shingles, slices, split_words
+from paceline.llm.words import NON_LETTERS, mix, shingles, slices, split_words
 from paceline.sources.storage import materialize
 from paceline.sources.tables import read_table
 
