@@ -123,8 +123,7 @@ def pace_label(minutes: Column | str) -> Column:
 
 def athlete_id(athlete_json: Column | str = "athlete") -> Column:
     """Integer ``id`` inside the athlete JSON text; NULL when absent or not an integer."""
-    raw = F.get_json_object(col(athlete_json), "$.id")
-    return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
+    return F.from_json(col(athlete_json), "struct<id:bigint>")["id"]
 
 
 _ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"

@@ -221,8 +221,15 @@ def activities_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of each athlete's newest landed snapshot file (lines that fit the schema)."""
-    return snapshots.load_latest_snapshots(tables.snapshot_lines(spark, tables_dir), strict=False)
+    """Load each athlete's newest snapshot file, whole or not at all, as the typed table's new version.
+
+    Failing lines of refused files are published beside it as ``refused``.
+    """
+    lines = tables.snapshot_lines(spark, tables_dir)
+    root = run_folder(spark, "load_latest_snapshots")
+    publish(snapshots.refused_files(lines), f"{root}/refused")
+    publish(snapshots.load_latest_snapshots(lines), f"{root}/activities")
+    return read_published(spark, f"{root}/activities")
 
 
 def _merged_history(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
@@ -251,7 +258,7 @@ def daily_rides_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _daily_stream(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     root = run_folder(spark, f"daily_{kind}_stream")
-    stream = daily_stream.activity_stream(spark, tables_dir, f"{tables.ACTIVITIES}.parquet")
+    stream = daily_stream.activity_stream(spark, tables.stream_path(tables_dir, tables.ACTIVITIES))
     query = daily_stream.start_daily_stream(stream, kind, f"{root}/series", f"{root}/checkpoint")
     query.awaitTermination()
     return daily_stream.current_series(spark, kind, f"{root}/series")
@@ -271,7 +278,7 @@ def extract_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume landed pages and details as streams and return every snapshot line emitted."""
     root = run_folder(spark, "extract_snapshot_stream")
     responses = extract_stream.response_streams(
-        spark, tables_dir, f"{tables.LIST_PAGES}.parquet", f"{tables.ACTIVITY_DETAILS}.parquet"
+        spark, tables.stream_path(tables_dir, tables.LIST_PAGES), tables.stream_path(tables_dir, tables.ACTIVITY_DETAILS)
     )
     query = extract_stream.start_snapshot_stream(
         responses, tables.extract_runs(spark, tables_dir), f"{root}/snapshots", f"{root}/checkpoint"

@@ -21,6 +21,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Path from which a stream reads table ``name``, stored as one file or as a folder of files.
+
+    File streams list a single file only through a pattern, so the last letter is one.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one stored table."""
     return spark.read.parquet(table_path(base_dir, name))
@@ -49,23 +58,3 @@ def activity_details(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed NDJSON snapshot files, one row per line."""
     return read_table(spark, base_dir, SNAPSHOT_LINES)
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before heavy per-row work, when the scan cannot.
-
-    A table stored as one or a few large row groups scans in as many tasks, so
-    per-row parsing would run on a handful of cores.  When the input has fewer
-    partitions than the cluster's default parallelism, the rows are redistributed
-    round-robin; a table stored as many files already has enough partitions and is
-    returned unchanged, so no shuffle is added at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (remote clients) leave placement to the server.
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df

@@ -2,9 +2,9 @@
 
 Activities are read as a stream.  A stateful aggregation keyed by (athlete, day)
 keeps each day's running totals; late uploads simply update their day's totals, and
-there is no watermark to drop them, because the series covers a fixed date range and
-so the state is bounded by athletes times days.  Rows outside the range (or of other
-types) still register their athlete, under a NULL day, so that every athlete with any
+there is no watermark to drop them, because the state is bounded by athletes times
+days.  No day is too late for it: without an end date, the series simply goes on past
+midnight, and readers choose where it ends.  Rows before the start (or of other types) still register their athlete, under a NULL day, so that every athlete with any
 activity gets a full spine.
 
 Each micro-batch's updated totals are appended to a changelog folder named after the
@@ -49,22 +49,21 @@ SERIES = {
 }
 
 
-def activity_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the activity files landing in ``source_dir`` (optionally only names matching ``file_glob``)."""
+def activity_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the activity files landing in ``source`` (a folder or a pattern)."""
     reader = spark.readStream.schema(activities_schema())
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
-def _day_totals(stream: DataFrame, kind: str, start: dt.date, end: dt.date) -> DataFrame:
+def _day_totals(stream: DataFrame, kind: str, start: dt.date, end: dt.date | None) -> DataFrame:
     types, measures, _, _, _ = SERIES[kind]
     ts = F.col("start_date")
     day = utc_date(ts, is_ntz(stream, "start_date"))
-    counted = F.col("type").isin(*types) & (day >= F.lit(start)) & (day <= F.lit(end))
+    counted = F.col("type").isin(*types) & (day >= F.lit(start))
+    if end is not None:
+        counted &= day <= F.lit(end)
     rows = with_athlete_id(stream).where(F.col(ATHLETE).isNotNull()).select(
         ATHLETE,
         F.when(counted, day).alias(DAY),
@@ -84,11 +83,11 @@ def start_daily_stream(
 ) -> StreamingQuery:
     """Start maintaining the ``kind`` ("runs" or "rides") series from ``stream``.
 
-    ``start`` and ``end`` are fixed inclusive dates.  With ``available_now`` the query
+    ``start`` and ``end`` are inclusive dates; without ``end`` every later day counts.  With ``available_now`` the query
     processes what has landed and stops; otherwise it keeps running.
     """
     _, _, default_start, _, _ = SERIES[kind]
-    s, e = as_date(start, default_start), as_date(end, None)
+    s, e = as_date(start, default_start), None if end is None else as_date(end, None)
     totals = _day_totals(stream, kind, s, e)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -139,6 +138,6 @@ def current_series(spark: SparkSession, kind: str, output_dir: str, start=None,
     s, e = as_date(start, default_start), as_date(end, None)
     latest = _newest_state(spark, output_dir).drop("batch_id")
     keys = latest.select(ATHLETE).distinct()
-    facts = latest.where(F.col(DAY).isNotNull())
+    facts = latest.where(F.col(DAY).between(F.lit(s), F.lit(e)))
     daily = spread_over_spine(facts, keys, measures, s, e, [ATHLETE])
     return metrics(daily).select(ATHLETE, *columns)

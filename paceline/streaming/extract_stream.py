@@ -73,19 +73,12 @@ def bucket_of(extract_id) -> F.Column:
     return F.pmod(F.xxhash64(extract_id), F.lit(BUCKETS)).cast("int")
 
 
-def response_streams(spark: SparkSession, source_dir: str, pages_glob: str | None = None,
-                     details_glob: str | None = None) -> DataFrame:
+def response_streams(spark: SparkSession, pages_source: str, details_source: str) -> DataFrame:
     """Both landed response streams as one stream of (kind, extract_id, page, id, body)."""
-    def read(schema, glob):
-        r = spark.readStream.schema(schema)
-        if glob:
-            r = r.option("pathGlobFilter", glob)
-        return r.parquet(source_dir)
-
-    pages = read(LIST_PAGES_SCHEMA, pages_glob).select(
+    pages = spark.readStream.schema(LIST_PAGES_SCHEMA).parquet(pages_source).select(
         F.lit("page").alias("kind"), "extract_id", "page", F.lit(None).cast("bigint").alias("id"), "body"
     )
-    details = read(ACTIVITY_DETAILS_SCHEMA, details_glob).select(
+    details = spark.readStream.schema(ACTIVITY_DETAILS_SCHEMA).parquet(details_source).select(
         F.lit("detail").alias("kind"), "extract_id", F.lit(None).cast("int").alias("page"), "id", "body"
     )
     return pages.unionByName(details)

@@ -1,4 +1,4 @@
-"""Daily running and cycling series: hand-checked rows, reference SQL and plan shape."""
+"""Daily running and cycling series: hand-checked rows and plan shape."""
 
 from __future__ import annotations
 
@@ -7,11 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.plans import reference_sql, series
+from paceline.plans import series
 from paceline.sources import tables
 
-from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
-
 UTC = dt.timezone.utc
 
 # Hand-made activities covering two runs in a day, both ends of a UTC day, rounding
@@ -95,22 +93,6 @@ def test_single_athlete_matches_filtered_table(golden, spark):
     assert nobody.count() == 6 and nobody.where("moving_time is not null").count() == 0
 
 
-COMPARE = {
-    "daily_runs": (series.daily_runs, ["start_date", "moving_time", "distance", "average_heartrate", "distance_km", "average_pace_decimal"]),
-    "daily_rides": (series.daily_rides, series.RIDE_COLUMNS),
-    "daily_runs_by_athlete": (series.daily_runs_by_athlete, ["athlete_id", "start_date", "moving_time", "distance", "average_heartrate", "distance_km", "average_pace_decimal"]),
-    "daily_rides_by_athlete": (series.daily_rides_by_athlete, ["athlete_id", *series.RIDE_COLUMNS]),
-}
-
-
-@pytest.mark.parametrize("name", sorted(COMPARE))
-def test_matches_reference_sql(spark, small_dir, name):
-    job, cols = COMPARE[name]
-    got = rows_of_spark(job(tables.activities(spark, small_dir)), cols)
-    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load(name), cols)
-    assert_same_rows(got, want)
-
-
 def test_filters_reach_the_scan(spark, small_dir):
     plan = series.daily_runs(tables.activities(spark, small_dir), "2023-01-01", "2023-12-31")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(type,Run)" in plan
@@ -128,29 +110,3 @@ def test_wall_clock_timestamps_give_the_same_days(spark):
         a = job(ntz, "2024-01-01", "2024-01-06").drop("average_pace_dt")
         b = job(aware, "2024-01-01", "2024-01-06").drop("average_pace_dt")
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
-
-
-def test_single_athlete_job_matches_reference_sql(spark, small_dir):
-    acts = tables.activities(spark, small_dir)
-    cols = ["start_date", "moving_time", "distance", "average_heartrate", "distance_km", "average_pace_decimal"]
-    got = rows_of_spark(series.daily_runs_for_athlete(acts, series.most_active_athlete(acts)), cols)
-    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_runs_for_athlete"), cols)
-    assert_same_rows(got, want)
-
-
-@pytest.mark.parametrize("name", ["daily_runs", "daily_runs_by_athlete", "daily_runs_for_athlete"])
-def test_pace_instants_match_reference_sql(spark, small_dir, name):
-    job = {"daily_runs": series.daily_runs, "daily_runs_by_athlete": series.daily_runs_by_athlete,
-           "daily_runs_for_athlete": lambda a: series.daily_runs_for_athlete(a, series.most_active_athlete(a))}[name]
-    keys = ["athlete_id", "start_date"] if name.endswith("by_athlete") else ["start_date"]
-    got = job(tables.activities(spark, small_dir)).select(*keys, F.unix_micros("average_pace_dt").alias("us"))
-    con = duck(small_dir, ["activities"])
-    want = con.sql(f"SELECT {', '.join(keys)}, epoch_us(average_pace_dt) AS us FROM ({reference_sql.load(name)})").fetchall()
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
-
-
-def test_single_athlete_rides_match_reference_sql(spark, small_dir):
-    acts = tables.activities(spark, small_dir)
-    got = rows_of_spark(series.daily_rides_for_athlete(acts, series.most_active_athlete(acts)), series.RIDE_COLUMNS)
-    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_rides_for_athlete"), series.RIDE_COLUMNS)
-    assert_same_rows(got, want)

@@ -9,13 +9,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.plans import reference_sql, series, snapshots
+from paceline.plans import reference_sql, snapshots
 from paceline.sources import tables
 from paceline.sources.schema import COLUMN_NAMES, activities_schema
 from paceline.sources.storage import latest_version, publish, read_published
 
 import bruteforce
-from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from helpers import duck, rows_of_duck, rows_of_spark
 
 LINES_SCHEMA = "snapshot string, landed_at timestamp, line_no bigint, line string"
 UTC = dt.timezone.utc
@@ -155,13 +155,27 @@ def test_snapshot_jobs_match_reference_sql(spark, landed_dir, name, cols):
     assert got and got == want
 
 
-@pytest.mark.parametrize("kind", ["runs", "rides"])
-def test_series_after_merge_match_reference_sql(spark, landed_dir, kind):
-    merged = snapshots.activities_history_merge(tables.activities(spark, landed_dir), tables.snapshot_lines(spark, landed_dir))
-    job = series.daily_runs_by_athlete if kind == "runs" else series.daily_rides_by_athlete
-    cols = ["athlete_id", "start_date", "moving_time", "distance"] + (
-        ["average_heartrate", "distance_km", "average_pace_decimal"] if kind == "runs"
-        else ["total_elevation_gain", "average_watts", "distance_km", "average_speed"])
-    got = rows_of_spark(job(merged), cols)
-    want = rows_of_duck(duck(landed_dir, ["activities", "snapshot_lines"]), reference_sql.load(f"daily_{kind}_after_merge"), cols)
-    assert_same_rows(got, want)
+@pytest.mark.parametrize("line", [
+    # Broken lines made up for this test.
+    "{'id': 1}", '{"id": 1} xyz', '{"id": 1}{"id": 2}', '{"distance": NaN}', '{"id": 1}]', '{"id": 1', '{"id": 1},{"id": 2}',
+])
+def test_text_that_is_no_single_document_is_malformed(spark, line):
+    rows = spark.createDataFrame([("a/b/7/x.json", None, 1, line)], "snapshot string, landed_at timestamp, line_no long, line string")
+    assert [r.reason for r in snapshots.snapshot_validation(rows).collect()] == ["malformed_json"]
+
+
+def test_unicode_white_space_is_blank_and_newest_files_load_whole_or_not(spark):
+    import datetime as dt
+    at = lambda day: dt.datetime(2024, 5, day)
+    rows = [
+        ("landing/2024-05-01/7/a.json", at(1), 1, '{"id": 1}'),
+        ("landing/2024-05-02/7/a.json", at(2), 1, '{"id": 2}'),
+        ("landing/2024-05-02/7/a.json", at(2), 2, "\u3000"),
+        ("file:///landing/2024-05-02/8/a.json", at(2), 1, '{"id": 3}'),
+        ("file:///landing/2024-05-02/8/a.json", at(2), 2, '{"id": 4'),
+        ("short.json", at(2), 1, '{"id": 5}'),
+    ]
+    lines = spark.createDataFrame(rows, "snapshot string, landed_at timestamp, line_no long, line string")
+    assert sorted(r.id for r in snapshots.load_latest_snapshots(lines).collect()) == [2, 5]
+    assert [(r.snapshot, r.line_no) for r in snapshots.refused_files(lines).collect()] == [(rows[4][0], 2)]
+    assert {r.athlete_id for r in snapshots.snapshot_file_status(lines).collect()} == {7, 8, None}

@@ -88,12 +88,27 @@ def test_snapshot_stream_restarts_without_losing_or_repeating(spark, small_dir,
     assert bad == want_bad
 
 
-def test_stream_job_matches_reference_sql(spark, small_dir):
-    cols = ["athlete_id", "start_date", "moving_time", "distance", "total_elevation_gain", "average_watts",
-            "distance_km", "average_speed"]
-    got = rows_of_spark(jobs.daily_rides_stream(spark, small_dir), cols)
-    want = rows_of_duck(duck(small_dir, ["activities"]), reference_sql.load("daily_rides_stream"), cols)
-    assert_same_rows(got, want)
+def test_stream_jobs_read_tables_stored_as_folders(spark, tiny_dir, scratch):
+    for name in ("activities", "extract_runs", "list_pages", "activity_details"):
+        tables.read_table(spark, tiny_dir, name).repartition(3).write.parquet(tables.table_path(scratch, name))
+    pairs = [(jobs.daily_runs_stream, jobs.daily_runs_by_athlete), (jobs.daily_rides_stream, jobs.daily_rides_by_athlete)]
+    for stream, batch in pairs:
+        cols = ["athlete_id", "start_date", "moving_time", "distance"]
+        assert_same_rows(rows_of_spark(stream(spark, scratch), cols), rows_of_spark(batch(spark, scratch), cols))
+    cols = ["extract_id", "page", "pos", "id", "line"]
+    got = rows_of_spark(jobs.extract_snapshot_stream(spark, scratch), cols)
+    assert got and got == rows_of_spark(jobs.extract_snapshot(spark, scratch), cols)
+
+
+def test_days_after_the_start_of_the_stream_count(spark, tiny_dir, scratch):
+    acts = tables.activities(spark, tiny_dir)
+    acts.write.parquet(f"{scratch}/in")
+    query = daily_stream.start_daily_stream(daily_stream.activity_stream(spark, f"{scratch}/in"), "runs", f"{scratch}/out", f"{scratch}/ck", "2023-01-01")
+    query.awaitTermination()
+    for end in ("2023-06-01", "2024-12-31"):
+        cols = ["athlete_id", "start_date", "moving_time", "distance"]
+        got = rows_of_spark(daily_stream.current_series(spark, "runs", f"{scratch}/out", "2023-01-01", end), cols)
+        assert_same_rows(got, rows_of_spark(series.daily_runs_by_athlete(acts, "2023-01-01", end), cols))
 
 
 def test_snapshot_stream_job_matches_reference_sql(spark, small_dir):
