@@ -6,7 +6,7 @@ of common words start no work.  Around each seed the document's words are aligne
 item's (Smith-Waterman): the score says how much of the item survives, whatever words were
 changed, added or dropped.
 
-Words are compared as hashes of their letters in lower case (A-Z), so case, punctuation and
+Words are compared as hashes of their letters and digits in lower case (A-Z), so case, punctuation and
 markup never hide a copy.  Passages that many documents share are aligned once.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paceline.llm import bitmaps, corpus
-from paceline.llm.words import NON_LETTERS, mix, shingles, slices, split_words
+from paceline.llm.words import PUNCTUATION, mix, shingles, slices, split_words
 from paceline.sources.storage import materialize
 from paceline.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            found = split_words(part.column(1), NON_LETTERS)
+            found = split_words(part.column(1), PUNCTUATION)
             grams, owner = shingles(found.hashes, found.offsets, SEED_WORDS)
             bounds = np.searchsorted(owner, np.arange(part.num_rows + 1))
             rows = [i for i in range(part.num_rows) if found.offsets[i] < found.offsets[i + 1]]
@@ -76,7 +76,7 @@ def _passages(texts: DataFrame, seeds: np.ndarray, longest: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            found = split_words(part.column(1), NON_LETTERS)
+            found = split_words(part.column(1), PUNCTUATION)
             grams, owner = shingles(found.hashes, found.offsets, SEED_WORDS)
             first = np.searchsorted(owner, np.arange(part.num_rows))
             hit = np.flatnonzero(bitmaps.maybe(shared.value, grams))

@@ -59,6 +59,7 @@ class _Page(HTMLParser):
         self.text: list[str] = []
         self.blocks: list[tuple[str, list[_Element]]] = []
         self.has_article = False
+        self.marks: set[int] = set()
 
     def flush(self) -> None:
         block = " ".join("".join(self.text).split())
@@ -76,6 +77,7 @@ class _Page(HTMLParser):
             parent.running |= element.running
             if element.tag not in ("html", "body") and not (element.article and (element.running or element.inline)):
                 element.mark = int.from_bytes(digest, "little", signed=True)
+                self.marks.add(element.mark)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -110,7 +112,7 @@ class _Page(HTMLParser):
             self.shut(at)
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1].tag not in ("script", "style"):
+        if not self.open[-1].aside:
             self.text.append(data)
         if not data.isspace():
             self.open[-1].parts.append(data.encode("utf-8", "replace"))
@@ -127,9 +129,9 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     kept = [
         (text, marks(around))
         for text, around in page.blocks
-        if not (around and around[-1].aside) and (not page.has_article or (around and around[-1].article))
+        if not page.has_article or (around and around[-1].article)
     ]
-    return kept, sorted({m for _, around in page.blocks for m in marks(around)})
+    return kept, sorted(page.marks)
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:

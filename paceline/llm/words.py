@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 WHITE_SPACE = (0x20, *range(0x09, 0x0E))
 #: Every ASCII byte that is no letter; bytes of other scripts count as letters.
 NON_LETTERS = tuple(b for b in range(128) if not chr(b).isalpha())
+#: Every ASCII byte that is neither letter nor digit.
+PUNCTUATION = tuple(b for b in range(128) if not chr(b).isalnum())
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 1 << 20
