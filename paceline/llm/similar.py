@@ -34,6 +34,8 @@ from paceline.llm.links import components
 from paceline.llm.words import distinct_in_text, mix, shingles, slices, split_words
 from paceline.sources.storage import materialize
 
+#: Bits of a hash that travel where whole hashes would only cost room.
+_SHORT = (1 << 40) - 1
 #: Longs in a node's bitmap signature.
 LONGS = 16
 #: Minimum hashes that bring near copies together early.
@@ -123,6 +125,18 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, f"key {kind}, n long, node long, bits array<long>, meet array<long>, prefix array<long>")
 
 
+def _packed(members: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted hashes; in sets of this size, chance matches do not sway a comparison."""
+    return members.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpacked(members: pa.BinaryScalar) -> np.ndarray:
+    short = np.frombuffer(members.as_buffer(), np.uint8).reshape(-1, 5)
+    out = np.zeros((len(short), 8), np.uint8)
+    out[:, 3:] = short
+    return out.view(np.uint64).ravel()
+
+
 def _differing() -> Column:
     """Bits in which the bitmaps of ``a`` and ``b`` differ: each is at least one shingle that only one set holds."""
     return sum((F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(LONGS)), F.lit(0))
@@ -148,14 +162,14 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
             _, first = np.unique(sets.nodes, return_index=True)
             chosen = [i for i in first.tolist() if sets.sizes[i]]
             chosen = np.array(chosen, np.int64)[bitmaps.maybe(wanted.value, sets.nodes[chosen].view(np.uint64))] if chosen else []
-            held = [sets.values[sets.offsets[i] : sets.offsets[i + 1]].tobytes() for i in chosen]
+            held = [_packed(sets.values[sets.offsets[i] : sets.offsets[i + 1]]) for i in chosen]
             yield pa.RecordBatch.from_arrays([pa.array(sets.nodes[chosen] if held else [], pa.int64()), pa.array(held, pa.binary())], ["node", "members"])
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             similar = np.zeros(part.num_rows, bool)
             for i, (x, y) in enumerate(zip(part.column(2), part.column(3))):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = _unpacked(x), _unpacked(y)
                 both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
                 similar[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(similar))
@@ -172,8 +186,10 @@ def _tiles(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
 
     Shingles that occur in one family only are left out.
     """
+    short = lambda c: F.col(c).bitwiseAND(F.lit(_SHORT))
     known = sketches.where("n > 0").join(families, "node", "left").select("prefix", F.coalesce("component", "node").alias("family"))
-    mixed = known.select("family", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
+    known = known.select(short("family").alias("family"), F.explode("prefix").alias("shingle")).select("family", short("shingle").alias("shingle"))
+    mixed = known.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
     shared = sketches.sparkSession.sparkContext.broadcast(bitmaps.build(mixed, "shingle"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
