@@ -36,12 +36,14 @@ from paceline.sources.storage import materialize
 
 #: Bits of a hash that travel where whole hashes would only cost room.
 _SHORT = (1 << 40) - 1
+#: Place in the order of shingles that are not counted: after all others.
+_UNCOUNTED = 255
 #: Longs in a node's bitmap signature.
 LONGS = 16
 #: Minimum hashes that bring near copies together early.
 MEETINGS = 8
-#: Most shingles whose frequency is known to all tasks; any number gives the same result.
-FREQUENT = 1 << 16
+#: Slots (one byte each) of the table that tells tasks how many texts share a shingle; any power of two gives the same result.
+SLOTS = 1 << 22
 
 
 class _Sets:
@@ -62,30 +64,34 @@ class _Sets:
         return pa.array(self.nodes, pa.int64(), mask=self.sizes == 0)
 
 
-def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that most texts share, ascending, and their rank (higher: shared by more)."""
+def _frequency(texts: DataFrame, words: int) -> np.ndarray:
+    """How many texts share the shingles of each slot: 0 for one or two, then four steps for each doubling.
+
+    Shingles with an even hash are counted, over all texts.  They come first in every
+    prefix, which needs only a part of them, so the other half need no count.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            values, counts = np.unique(_Sets(part.column(0), words).values, return_counts=True)
-            often = counts > 2
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+            values = _Sets(part.column(0), words).values
+            values, counts = np.unique(values[values & np.uint64(1) == 0] & np.uint64(_SHORT), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
-    top = (
-        texts.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
-    )
-    values = top["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(values)
-    return values[order], (len(values) - np.arange(len(values)))[order]
+    shared = texts.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
+    slot = F.shiftright("shingle", 1).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+    found = shared.groupBy(slot.alias("slot")).agg(F.least(F.floor(4 * F.log2(F.max("n"))), F.lit(_UNCOUNTED - 1)).cast("short").alias("level")).toArrow()
+    table = np.zeros(SLOTS, np.uint8)
+    table[found["slot"].to_numpy()] = found["level"].to_numpy()
+    return table
 
 
 def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``key``, set size ``n``, ``node``, bitmap ``bits``, minimum hashes ``meet`` and rarest shingles ``prefix`` of every text."""
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, words))
+    frequency = texts.sparkSession.sparkContext.broadcast(_frequency(texts, words))
     names = ["key", "n", "node", "bits", "meet", "prefix"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, ranks = frequent.value
+        levels = frequency.value
         for part in slices(batches, "text", 4 << 20):
             sets = _Sets(part.column(1), words)
             values, offsets, sizes, full = sets.values, sets.offsets, sets.sizes, sets.full
@@ -99,15 +105,12 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 for k in range(MEETINGS):
                     factor = np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64))
                     meet[full, k] = np.minimum.reduceat(values * factor, offsets[full])
-            rank = np.zeros(len(values), np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, values), len(common) - 1)
-                rank = np.where(common[at] == values, ranks[at], 0)
+            slots = (values >> np.uint64(1)) & np.uint64(SLOTS - 1)
+            rank = np.where(values & np.uint64(1) == 0, levels[slots.astype(np.int64)], np.uint8(_UNCOUNTED))
             lengths = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
             prefix = [np.zeros(0, np.uint64)]
             for lo, hi, length in zip(offsets[:-1].tolist(), offsets[1:].tolist(), lengths.tolist()):
-                r = rank[lo:hi]
-                prefix.append(values[lo:hi][np.argsort(r, kind="stable")[:length]] if r.any() else values[lo : lo + length])
+                prefix.append(values[lo:hi][np.argsort(rank[lo:hi], kind="stable")[:length]])
             lists = lambda values, offsets: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
             yield pa.RecordBatch.from_arrays(
                 [
