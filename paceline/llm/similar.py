@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ LONGS = 16
 #: Minimum hashes that bring near copies together early.
 MEETINGS = 8
 #: Slots (one byte each) of the table that tells tasks how many texts share a shingle; any power of two gives the same result.
-SLOTS = 1 << 22
+SLOTS = 1 << 24
 
 
 class _Sets:
@@ -65,7 +66,7 @@ class _Sets:
 
 
 def _frequency(texts: DataFrame, words: int) -> np.ndarray:
-    """How many texts share the shingles of each slot: 0 for one or two, then four steps for each doubling.
+    """How many texts share the shingles of each slot: 0 for a single one, then four steps for each doubling.
 
     Shingles with an even hash are counted, over all texts.  They come first in every
     prefix, which needs only a part of them, so the other half need no count.
@@ -77,18 +78,21 @@ def _frequency(texts: DataFrame, words: int) -> np.ndarray:
             values, counts = np.unique(values[values & np.uint64(1) == 0] & np.uint64(_SHORT), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
-    shared = texts.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
+    shared = texts.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
     slot = F.shiftright("shingle", 1).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-    found = shared.groupBy(slot.alias("slot")).agg(F.least(F.floor(4 * F.log2(F.max("n"))), F.lit(_UNCOUNTED - 1)).cast("short").alias("level")).toArrow()
+    found = shared.groupBy(slot.alias("slot")).agg(F.least(F.floor(4 * F.log2(F.max("n"))) - 3, F.lit(_UNCOUNTED - 1)).cast("short").alias("level")).toArrow()
     table = np.zeros(SLOTS, np.uint8)
     table[found["slot"].to_numpy()] = found["level"].to_numpy()
     return table
 
 
 def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``key``, set size ``n``, ``node``, bitmap ``bits``, minimum hashes ``meet`` and rarest shingles ``prefix`` of every text."""
+    """``key``, set size ``n``, ``node``, bitmap ``bits``, minimum hashes ``meet`` and rarest shingles ``prefix`` of every text.
+
+    Shingles of one text only come first and can link nothing; they are ``skipped``, a number.
+    """
     frequency = texts.sparkSession.sparkContext.broadcast(_frequency(texts, words))
-    names = ["key", "n", "node", "bits", "meet", "prefix"]
+    names = ["key", "n", "node", "bits", "meet", "prefix", "skipped"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = frequency.value
@@ -108,9 +112,11 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
             slots = (values >> np.uint64(1)) & np.uint64(SLOTS - 1)
             rank = np.where(values & np.uint64(1) == 0, levels[slots.astype(np.int64)], np.uint8(_UNCOUNTED))
             lengths = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+            alone = np.concatenate([[0], np.cumsum(rank == 0)])
+            skipped = np.minimum(alone[offsets[1:]] - alone[offsets[:-1]], lengths)
             prefix = [np.zeros(0, np.uint64)]
-            for lo, hi, length in zip(offsets[:-1].tolist(), offsets[1:].tolist(), lengths.tolist()):
-                prefix.append(values[lo:hi][np.argsort(rank[lo:hi], kind="stable")[:length]])
+            for lo, hi, first, length in zip(offsets[:-1].tolist(), offsets[1:].tolist(), skipped.tolist(), lengths.tolist()):
+                prefix.append(values[lo:hi][np.argsort(rank[lo:hi], kind="stable")[first:length]])
             lists = lambda values, offsets: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -119,13 +125,14 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     sets.nodes_or_null(),
                     lists(bits, np.arange(rows + 1) * LONGS),
                     lists(meet.ravel().view(np.int64), np.arange(rows + 1) * MEETINGS),
-                    lists(np.concatenate(prefix).view(np.int64), np.concatenate([[0], np.cumsum(lengths)])),
+                    lists(np.concatenate(prefix).view(np.int64), np.concatenate([[0], np.cumsum(lengths - skipped)])),
+                    pa.array(skipped, pa.int64()),
                 ],
                 names,
             )
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(run, f"key {kind}, n long, node long, bits array<long>, meet array<long>, prefix array<long>")
+    return texts.mapInArrow(run, f"key {kind}, n long, node long, bits array<long>, meet array<long>, prefix array<long>, skipped long")
 
 
 def _packed(members: np.ndarray) -> bytes:
@@ -184,33 +191,38 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     return both.mapInArrow(overlap, "a long, b long")
 
 
-def _tiles(sketches: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def _tiles(nodes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Members of all tiles: ``shingle``, size ``band``, ``node``, its set size ``n`` and the shingle's ``place`` in its prefix.
 
-    Shingles that occur in one family only are left out.
+    ``before`` is the node's previous tile (0: none); ``low`` and ``high`` are its bitmap,
+    folded to 128 bits.  Shingles that occur in one family only are left out.
     """
     short = lambda c: F.col(c).bitwiseAND(F.lit(_SHORT))
-    known = sketches.where("n > 0").join(families, "node", "left").select("prefix", F.coalesce("component", "node").alias("family"))
+    known = nodes.where("size(prefix) > 0").join(families, "node", "left").select("prefix", F.coalesce("component", "node").alias("family"))
     known = known.select(short("family").alias("family"), F.explode("prefix").alias("shingle")).select("family", short("shingle").alias("shingle"))
     mixed = known.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
-    shared = sketches.sparkSession.sparkContext.broadcast(bitmaps.build(mixed, "shingle"))
+    shared = nodes.sparkSession.sparkContext.broadcast(bitmaps.build(mixed, "shingle"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            prefix = part.column(2)
+            prefix = part.column(5)
             offsets = prefix.offsets.to_numpy()
-            values = prefix.values.to_numpy()
             row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-            place = np.arange(offsets[0], offsets[-1]) - offsets[:-1][row]
-            values = values[offsets[0] : offsets[-1]]
+            place = np.arange(offsets[0], offsets[-1]) - offsets[:-1][row] + part.column(4).to_numpy()[row]
+            values = prefix.values.to_numpy()[offsets[0] : offsets[-1]]
             keep = bitmaps.maybe(shared.value, values.view(np.uint64))
-            chosen = row[keep]
+            row, values = row[keep], values[keep]
+            before = np.zeros(len(values), np.int64)
+            before[1:] = np.where(row[1:] == row[:-1], values[:-1] & _SHORT, 0)
+            chosen = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(chosen)), part.column(1).take(pa.array(chosen)), pa.array(values[keep]), pa.array(place[keep])], ["node", "n", "shingle", "place"]
+                [*(part.column(k).take(chosen) for k in range(4)), pa.array(values), pa.array(place[keep]), pa.array(before)], ["node", "n", "low", "high", "shingle", "place", "before"]
             )
 
     ratio = math.log(100 / percent * 1.0001) if percent < 100 else math.log(2)
-    rows = sketches.where("n > 0").select("node", "n", "prefix").mapInArrow(members, "node long, n long, shingle long, place long").distinct()
+    folded = lambda first: reduce(Column.bitwiseXOR, [F.col("bits")[k] for k in range(first, LONGS, 2)])
+    rows = nodes.select("node", "n", folded(0).alias("low"), folded(1).alias("high"), "skipped", "prefix")
+    rows = rows.mapInArrow(members, "node long, n long, low long, high long, shingle long, place long, before long")
     return materialize(rows.withColumn("band", F.floor(F.log("n") / ratio)))
 
 
@@ -220,7 +232,7 @@ def _meetings(tiles: DataFrame, families: DataFrame, percent: int, heads: bool)
     With ``heads``, nodes meet only one node of each tile, chosen by a hash.  Columns:
     ``a``, ``b`` (the smaller node) and ``most``, ``least`` (the families).
     """
-    rows = tiles.join(families, "node", "left").select("node", "n", "shingle", "place", "band", F.coalesce("component", "node").alias("family"))
+    rows = tiles.join(families, "node", "left").select("node", "n", "shingle", "place", "band", "before", "low", "high", F.coalesce("component", "node").alias("family"))
     ordered = lambda a, b, x, y: [F.greatest(x, y).alias(a), F.least(x, y).alias(b)]
     if heads:
         head = rows.groupBy("shingle", "band").agg(F.min(F.struct(F.xxhash64("family", "shingle"), "node", "family")).alias("head"))
@@ -229,12 +241,15 @@ def _meetings(tiles: DataFrame, families: DataFrame, percent: int, heads: bool)
     mixed = rows.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("shingle")
     rows = materialize(rows.join(mixed, "shingle"))
     left = rows.where(f"place < n - ceil({2 * percent} * n / {100 + percent}) + 1").select(
-        "shingle", "band", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "family")]
+        "shingle", "band", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "family", "before", "low", "high")]
     )
-    right = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "place", "family")])
+    right = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "place", "family", "before", "low", "high")])
+    # Two nodes with the same previous tile have met there.
     meet = left.join(right, ["shingle", "band"]).where(
         "x_family <> y_family and (x_n < y_n or x_n = y_n and x_node < y_node)"
         f" and 100 * x_n >= {percent} * y_n and {100 + percent} * least(x_n - x_place, y_n - y_place) >= {percent} * (x_n + y_n)"
+        " and (x_before <> y_before or x_before = 0)"
+        f" and {100 + percent} * (bit_count(x_low ^ y_low) + bit_count(x_high ^ y_high)) <= {100 - percent} * (x_n + y_n)"
     )
     return meet.select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
 
@@ -249,13 +264,13 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sketches = materialize(_sketches(texts, words, percent))
-    nodes = sketches.where("n > 0").select("node", "n", "bits", "meet").dropDuplicates(["node"])
+    nodes = materialize(sketches.where("n > 0").drop("key").dropDuplicates(["node"]))
     met = nodes.select("node", F.posexplode("meet").alias("k", "least_hash"))
     centres = met.groupBy("k", "least_hash").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
     first = met.join(centres, ["k", "least_hash"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     links = materialize(_confirmed(first, nodes, texts, words, percent, ["a"]))
     groups = components(links)
-    tiles = _tiles(sketches, groups, percent)
+    tiles = _tiles(nodes, groups, percent)
     for heads in (True, False):
         pairs = _meetings(tiles, groups, percent, heads)
         more = _confirmed(pairs, nodes, texts, words, percent, ["most", "least"] if heads else None)
