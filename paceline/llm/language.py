@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from paceline.llm import corpus
 from paceline.llm.words import range_hashes, slices, text_bytes
 
-#: Most documents of each language to learn from.
+#: Distinct texts of each language to learn from, about.
 SAMPLE = 1500
 #: Longest text, in characters, to learn from.  Prediction has no such bound.
 LONGEST_SAMPLE = 20_000
@@ -64,12 +63,16 @@ def train(texts: pa.Array, languages: list[str]) -> LanguageModel:
 
 
 def fit(documents: DataFrame, key: str = "doc_id") -> LanguageModel:
-    """Learn from up to ``SAMPLE`` documents of each language outside the held-out fold."""
-    known = documents.where(F.col("lang").isNotNull() & (F.length("text") <= LONGEST_SAMPLE) & ~corpus.held_out(key, 4)).select(key, "lang")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(key), key))
-    # A bounded number of rows for each language.
-    few = F.broadcast(known.withColumn("rank", rank).where(F.col("rank") <= SAMPLE).select(F.col(key).alias("_id"), F.col("lang").alias("_lang")).distinct())
-    rows = documents.where(F.length("text") <= LONGEST_SAMPLE).join(few, (F.col(key) == F.col("_id")) & (F.col("lang") == F.col("_lang"))).select("text", "lang").toArrow()
+    """Learn from about ``SAMPLE`` distinct texts of each language outside the held-out fold.
+
+    A text is drawn if its hash falls under its language's share, so a language that holds
+    most rows is never sorted or gathered in one task, and copies of a text count once.
+    """
+    known = documents.where(F.col("lang").isNotNull() & (F.length("text") <= LONGEST_SAMPLE) & ~corpus.held_out(key, 4)).select("text", "lang", F.xxhash64("text").alias("draw"))
+    # One row for each language.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    drawn = F.shiftrightunsigned("draw", 11) * F.lit(2.0**-53) * F.col("texts") < SAMPLE
+    rows = known.join(sizes, "lang").where(drawn).select("text", "lang").distinct().toArrow()
     return train(pa.concat_arrays(rows["text"].chunks) if rows.num_rows else pa.array([], pa.string()), rows["lang"].to_pylist())
 
 
