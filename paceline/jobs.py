@@ -93,16 +93,16 @@ def progress_trend_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame
     return charts.progress_trend_by_athlete(tables.activities(spark, tables_dir))
 
 
-def progress_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def progress_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Compute the three charts and publish them as outputs ``run``, ``ride_speed``, ``ride_power``."""
-    root = run_folder(spark, "progress_report")
+    root = output or run_folder(spark, "progress_report")
     version = charts.publish_report(charts.progress_points(tables.activities(spark, tables_dir)), root)
     return spark.read.parquet(f"{root}/data/version={version}").select(*POINT_COLUMNS)
 
 
-def progress_report_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+def progress_report_by_athlete(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The report for every athlete at once, published per chart."""
-    root = run_folder(spark, "progress_report_by_athlete")
+    root = output or run_folder(spark, "progress_report_by_athlete")
     points = charts.progress_points(tables.activities(spark, tables_dir), by_athlete=True)
     version = charts.publish_report(points, root)
     return spark.read.parquet(f"{root}/data/version={version}").select(series.ATHLETE, *POINT_COLUMNS)
@@ -149,7 +149,7 @@ def detail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def extract_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_snapshot(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write one NDJSON snapshot per complete extract and the rejects; return the lines.
 
     The listing verdicts and the paired occurrences are computed once and reused by
@@ -161,7 +161,7 @@ def extract_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     status = materialize(extract.extract_status(runs, pages), "extract_status")
     paired = materialize(extract.paired_occurrences(runs, pages, details, status), "extract_pairs")
     snapshot = extract.snapshot_lines_of(paired)
-    extract.write_snapshots(snapshot, extract.rejects_of(status, paired), status, run_folder(spark, "extract_snapshot"))
+    extract.write_snapshots(snapshot, extract.rejects_of(status, paired), status, output or run_folder(spark, "extract_snapshot"))
     return snapshot
 
 
@@ -188,10 +188,10 @@ def extract_window_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_validation(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write failing lines to a quarantine and return them with their reasons."""
     lines = tables.snapshot_lines(spark, tables_dir)
-    root = run_folder(spark, "snapshot_quarantine")
+    root = output or run_folder(spark, "snapshot_quarantine")
     snapshots.write_quarantine(lines, root)
     return read_published(spark, root).select("snapshot", "line_no", "reason", "detail")
 
@@ -206,10 +206,10 @@ def snapshot_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_file_status(tables.snapshot_lines(spark, tables_dir))
 
 
-def activities_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activities_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Export the activities table as NDJSON, one folder per athlete; return the lines."""
     lines = materialize(snapshots.export_lines(tables.activities(spark, tables_dir)), "export_lines")
-    snapshots.write_export(lines, run_folder(spark, "activities_export"))
+    snapshots.write_export(lines, output or run_folder(spark, "activities_export"))
     return lines
 
 
@@ -220,13 +220,13 @@ def activities_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_latest_snapshots(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load each athlete's newest snapshot file, whole or not at all, as the typed table's new version.
 
     Failing lines of refused files are published beside it as ``refused``.
     """
     lines = tables.snapshot_lines(spark, tables_dir)
-    root = run_folder(spark, "load_latest_snapshots")
+    root = output or run_folder(spark, "load_latest_snapshots")
     publish(snapshots.refused_files(lines), f"{root}/refused")
     publish(snapshots.load_latest_snapshots(lines), f"{root}/activities")
     return read_published(spark, f"{root}/activities")
@@ -240,43 +240,43 @@ def _merged_history(spark: SparkSession, tables_dir: str, root: str) -> DataFram
     return read_published(spark, f"{root}/activities")
 
 
-def daily_runs_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_runs_after_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed snapshots into the history, write it, then write the refreshed run series."""
-    root = run_folder(spark, "daily_runs_after_merge")
+    root = output or run_folder(spark, "daily_runs_after_merge")
     refreshed = series.daily_runs_by_athlete(_merged_history(spark, tables_dir, root))
     publish(refreshed, f"{root}/daily_runs")
     return read_published(spark, f"{root}/daily_runs")
 
 
-def daily_rides_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_rides_after_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed snapshots into the history, write it, then write the refreshed ride series."""
-    root = run_folder(spark, "daily_rides_after_merge")
+    root = output or run_folder(spark, "daily_rides_after_merge")
     refreshed = series.daily_rides_by_athlete(_merged_history(spark, tables_dir, root))
     publish(refreshed, f"{root}/daily_rides")
     return read_published(spark, f"{root}/daily_rides")
 
 
-def _daily_stream(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    root = run_folder(spark, f"daily_{kind}_stream")
+def _daily_stream(spark: SparkSession, tables_dir: str, kind: str, output: str | None) -> DataFrame:
+    root = output or run_folder(spark, f"daily_{kind}_stream")
     stream = daily_stream.activity_stream(spark, tables.stream_path(tables_dir, tables.ACTIVITIES))
     query = daily_stream.start_daily_stream(stream, kind, f"{root}/series", f"{root}/checkpoint")
     query.awaitTermination()
     return daily_stream.current_series(spark, kind, f"{root}/series")
 
 
-def daily_runs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_runs_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Consume the activities as a stream and return every athlete's current run series."""
-    return _daily_stream(spark, tables_dir, "runs")
+    return _daily_stream(spark, tables_dir, "runs", output)
 
 
-def daily_rides_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_rides_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Consume the activities as a stream and return every athlete's current ride series."""
-    return _daily_stream(spark, tables_dir, "rides")
+    return _daily_stream(spark, tables_dir, "rides", output)
 
 
-def extract_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_snapshot_stream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Consume landed pages and details as streams and return every snapshot line emitted."""
-    root = run_folder(spark, "extract_snapshot_stream")
+    root = output or run_folder(spark, "extract_snapshot_stream")
     responses = extract_stream.response_streams(
         spark, tables.stream_path(tables_dir, tables.LIST_PAGES), tables.stream_path(tables_dir, tables.ACTIVITY_DETAILS)
     )

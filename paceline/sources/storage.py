@@ -117,6 +117,17 @@ def read_published(spark: SparkSession, root: str, unit: str = "all", partition:
     return spark.read.parquet(path)
 
 
+def read_lines(spark: SparkSession, root: str, key: str, own_units: bool = False) -> DataFrame:
+    """Lines of the newest committed version of an NDJSON output: columns ``key`` and ``line``.
+
+    ``key`` names the output's folders.  With ``own_units``, each of them was committed as
+    a unit of its own and is read in its own newest version.
+    """
+    rows = spark.read.schema(f"line string, version string, `{key}` string").text(f"{root}/data")
+    rows = rows.withColumn("unit", F.col(key) if own_units else F.lit("all"))
+    return rows.join(committed_versions(spark, root), ["unit", "version"], "left_semi").select(key, "line")
+
+
 def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage, for reuse by several writes of one job.
 

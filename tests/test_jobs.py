@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paceline import jobs
 from paceline.plans import snapshots
 from paceline.sources import tables
-from paceline.sources.storage import committed_versions, read_published, shared_dir
+from paceline.sources.storage import committed_versions, read_lines, read_published, shared_dir
 
 
 def newest_run(spark, job: str) -> str:
@@ -62,3 +62,17 @@ def test_report_job_publishes_three_charts(spark, small_dir):
     root = newest_run(spark, "progress_report")
     assert {r.unit for r in committed_versions(spark, root).collect()} == {"run", "ride_speed", "ride_power"}
     assert {r.chart for r in points.select("chart").distinct().collect()} <= {"run", "ride_speed", "ride_power"}
+
+
+def test_second_output_to_a_folder_replaces_the_first(spark, small_dir, tmp_path):
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    for _ in range(2):
+        lines = jobs.activities_export(spark, small_dir, str(tmp_path / "export"))
+        snapshot = jobs.extract_snapshot(spark, small_dir, str(tmp_path / "extract"))
+    assert rows(read_lines(spark, str(tmp_path / "export"), "athlete_id")) == rows(lines.select(F.col("athlete_id").cast("string"), "line"))
+    assert rows(read_lines(spark, str(tmp_path / "extract" / "snapshots"), "extract_id", own_units=True)) == rows(snapshot.select("extract_id", "line"))
+
+
+def test_stream_job_resumes_in_its_folder(spark, small_dir, tmp_path):
+    first = jobs.daily_runs_stream(spark, small_dir, str(tmp_path)).agg(F.count("*"), F.sum("distance")).first()
+    assert jobs.daily_runs_stream(spark, small_dir, str(tmp_path)).agg(F.count("*"), F.sum("distance")).first() == first

@@ -179,3 +179,13 @@ def test_unicode_white_space_is_blank_and_newest_files_load_whole_or_not(spark):
     assert sorted(r.id for r in snapshots.load_latest_snapshots(lines).collect()) == [2, 5]
     assert [(r.snapshot, r.line_no) for r in snapshots.refused_files(lines).collect()] == [(rows[4][0], 2)]
     assert {r.athlete_id for r in snapshots.snapshot_file_status(lines).collect()} == {7, 8, None}
+
+
+def test_plain_strings_in_json_columns_keep_their_quotes(spark):
+    # Documents made up for this test.
+    values = ['"abc"', '"12"', '"a \\"b\\" {"', '{"id":7}', "12", "null"]
+    rows = [("a/b/7/x.json", None, i, f'{{"id": {i}, "photos": {v}}}') for i, v in enumerate(values)]
+    lines = spark.createDataFrame(rows, "snapshot string, landed_at timestamp, line_no long, line string")
+    loaded = snapshots.load_snapshot(lines)
+    assert {r.id: r.photos for r in loaded.collect()} == {i: None if v == "null" else v for i, v in enumerate(values)}
+    assert all(json.loads(r.line) for r in snapshots.export_lines(loaded).collect())
