@@ -1,10 +1,9 @@
 """Find benchmark passages in documents, also where the copy was edited.
 
-Seeds are runs of a few words that an item shares with a document.  Of each item, only the
-rarer half of its runs counts as seeds, so that every item keeps enough of them while runs
-of common words start no work.  Around each seed the document's words are aligned with the
-item's (Smith-Waterman): the score says how much of the item survives, whatever words were
-changed, added or dropped.
+Seeds are runs of a few words that an item shares with a document.  Around each seed the
+document's words are aligned with the item's (Smith-Waterman): the score says how much of the
+item survives, whatever words were changed, added or dropped.  Runs of common words bring
+many pairs together; those that share too few words to reach the least score are not aligned.
 
 Words are compared as hashes of their letters and digits in lower case (A-Z), so case, punctuation and
 markup never hide a copy.  Passages that many documents share are aligned once.
@@ -18,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from paceline.llm import bitmaps, corpus
 from paceline.llm.words import PUNCTUATION, mix, shingles, slices, split_words
@@ -124,15 +122,22 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return best / (_MATCH * np.maximum(lengths, 1))
 
 
-def _aligned(pairs: DataFrame) -> DataFrame:
-    """Score pairs of ``item_words`` and ``words``."""
+def _aligned(pairs: DataFrame, least_score: float) -> DataFrame:
+    """Score pairs of ``item_words`` and ``words``; only those that reach ``least_score`` are returned."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 128):
                 part = batch.slice(lo, 128)
                 read = lambda k: [np.frombuffer(x.as_buffer(), np.uint64) for x in part.column(k)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(align(read(2), read(3)))], ["item", "passage", "score"])
+                # No score exceeds the share of the item's words that the passage holds.
+                near = [(i, x, y) for i, (x, y) in enumerate(zip(read(2), read(3))) if np.isin(x, y).sum() / len(x) >= least_score]
+                if near:
+                    rows, items, passages = zip(*near)
+                    scores = align(items, passages)
+                    kept = np.flatnonzero(scores >= least_score)
+                    at = pa.array(np.array(rows)[kept])
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(1).take(at), pa.array(scores[kept])], ["item", "passage", "score"])
 
     return pairs.select("item", "passage", "item_words", "words").mapInArrow(run, "item long, passage long, score double")
 
@@ -151,18 +156,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     found = materialize(_passages(texts, bitmaps.build(seeds, "seed"), longest // 8))
     passages = found.select("passage", "words", "hits").dropDuplicates(["passage"])
     hits = found.select("passage", F.explode("hits").alias("seed")).distinct()
-    frequency = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    by_item = Window.partitionBy("item")
-    rare = (
-        seeds.join(frequency, "seed")
-        .withColumn("rank", F.row_number().over(by_item.orderBy("n", "seed")))
-        .withColumn("all", F.count("*").over(by_item))
-        .where("rank * 2 <= all + 1")
-        .select("item", "seed")
-    )
-    pairs = hits.join(rare, "seed").select("passage", "item").distinct()
+    pairs = hits.join(seeds, "seed").select("passage", "item").distinct()
     words = items.select("item", "item_words").dropDuplicates(["item"])
-    scores = _aligned(pairs.join(words, "item").join(passages.select("passage", "words"), "passage")).where(F.col("score") >= least_score)
+    scores = _aligned(pairs.join(words, "item").join(passages.select("passage", "words"), "passage"), least_score)
     named = found.select("key", "passage").join(materialize(scores), "passage").join(items.select("item", "item_id"), "item")
     return named.groupBy(F.col("key").alias(key), "item_id").agg(F.max("score").alias("score"))
 

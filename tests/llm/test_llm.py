@@ -98,6 +98,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert contamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    rng = random.Random(8)
+    item = prose(rng, 20, 5000)
+    edited = [w if i not in (5, 10, 15) else "changed" for i, w in enumerate(item)]
+    texts = [" ".join(prose(rng, 50, 5000) + x + prose(rng, 50, 5000)) for x in (item, edited, edited)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert sorted((r.doc_id, r.score) for r in contamination.contaminated(docs, bench).collect()) == [(0, 1.0), (1, 0.775), (2, 0.775)]
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(20):
