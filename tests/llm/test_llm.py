@@ -129,11 +129,21 @@ def test_sources_keep_their_weight_at_every_point(spark, docs):
     for source, weight in (*weights.items(), ("", 1.0)):
         slots = np.sort(got[got.source.fillna("") == source].drop_duplicates("slot").slot.to_numpy())
         for t in range(int(until)):
-            # Weights are rounded to whole slots of a frame.
-            assert abs((slots < t).sum() - t * weight / 10) < 1 + t * 0.01
+            assert abs((slots < t).sum() - t * weight / 10) < 1
     assert mixing.mix(docs).count() == docs.count() and mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("weights", [(0.9999, 0.0001), (0.9, 0.1), (0.45, 0.44, 0.03, 0.03, 0.02, 0.02, 0.01)])
+def test_rounding_of_weights_never_adds_up(spark, weights):
+    rows = spark.range(12_000 * len(weights)).selectExpr("id", f"id % {len(weights)} as source")
+    got = mixing.mix(rows, weights={str(k): w for k, w in enumerate(weights)}, block_rows=1).select("source", "slot").toPandas()
+    assert not got.duplicated("slot").any()
+    until = got.groupby("source").slot.max().min()
+    for source, weight in enumerate(weights):
+        done = np.cumsum(np.bincount(got.slot[got.source == source], minlength=until + 1)[:until])
+        assert np.abs(done - np.arange(1, until + 1) * weight).max() < 1
+
+
 def test_shards_are_equally_full_and_few_rows_move(spark, docs):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     at = {n: sharding.assign(rows, shards=n).toPandas().set_index("doc_id") for n in (8, 9)}
