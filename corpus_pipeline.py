@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every document its shard and its slot there."""
+    """Give every document its shard and its slot there; slots keep the mixed order."""
     return sharding.shard_rows(spark, docs, tables_dir)
 
 

@@ -26,6 +26,8 @@ SHARDS = 8
 CELL_BITS = 14
 #: Points of each shard on the ring.
 POINTS = 64
+#: Rows of a file that are numbered together.
+STRETCH_ROWS = 100_000
 
 
 def walk(counts: np.ndarray, shards: int, points: int = POINTS) -> list[tuple[int, int, int, int, int]]:
@@ -62,15 +64,15 @@ def walk(counts: np.ndarray, shards: int, points: int = POINTS) -> list[tuple[in
     return segments
 
 
-def assign(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS, cell_bits: int = CELL_BITS) -> DataFrame:
+def assign(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS, cell_bits: int = CELL_BITS, unhashed: tuple[str, ...] = ()) -> DataFrame:
     """Add ``shard`` and ``slot`` (gapless from 0 within the shard); sizes of shards differ by one row at most.
 
-    Place on the ring follows from all columns but nested maps, so rows that repeat a key
-    spread out.  A null key is a key like any other.  Columns named ``shard`` or ``slot`` are
+    Place on the ring follows from all columns but nested maps and ``unhashed`` ones, so rows
+    that repeat a key spread out.  A null key is a key like any other.  Columns named ``shard`` or ``slot`` are
     replaced.
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    rest = [F.col(f"`{f.name}`") for f in rows.schema.fields if f.name in kept and f.name != key and "map<" not in f.dataType.simpleString()]
+    rest = [F.col(f"`{f.name}`") for f in rows.schema.fields if f.name in kept and f.name not in (key, *unhashed) and "map<" not in f.dataType.simpleString()]
     keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.xxhash64(key, *rest).alias("hash"))
     keyed = keyed.withColumn("cell", F.shiftrightunsigned("hash", 64 - cell_bits).cast("int"))
     found = keyed.groupBy("cell").agg(F.count("*").alias("n")).toArrow()
@@ -95,5 +97,19 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with the shard that holds them and their slot in it."""
-    return assign(docs)
+    """All documents with the shard that holds them and their slot in it.
+
+    ``docs`` are read from Parquet files.  The ring chooses the shard; slots follow the order
+    in which the documents were written, so every shard keeps the order of the whole stream.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    row = F.col("_metadata.row_index")
+    stretch = F.struct(part.alias("part"), F.col("_metadata.file_name").alias("file"), F.floor(row / STRETCH_ROWS).alias("stretch"))
+    placed = assign(docs.select("*", stretch.alias("_stretch"), row.alias("_row")), unhashed=("_stretch", "_row")).drop("slot")
+    before = Window.partitionBy("shard").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("shard", "_stretch").agg(F.count("*").alias("n"))
+    starts = counts.select("shard", "_stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("shard", "_stretch").orderBy("_row")) - 1
+    numbered = placed.withColumn("_within", within).join(starts, ["shard", "_stretch"])
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    return numbered.select(*[F.col(f"`{c}`") for c in kept], "shard", (F.col("_start") + F.col("_within")).alias("slot"))

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from paceline.llm import archive, contamination, language, likelihood, links, mixing, pages, search, sharding, similar, toxicity
 from paceline.llm.words import range_hashes, shingles, split_words
@@ -157,6 +158,19 @@ def test_shards_are_equally_full_and_few_rows_move(spark, docs):
     assert sharding.assign(docs.limit(0)).count() == 0
 
 
+def test_shards_keep_the_mixed_order(spark, scratch):
+    rows = spark.range(4000).selectExpr("id as doc_id", "if(id % 10 = 0, 'small', 'big') as source")
+    mixing.in_mixed_order(spark, rows, "").write.parquet(f"{scratch}/mixed")
+    placed = sharding.shard_rows(spark, spark.read.parquet(f"{scratch}/mixed"), "")
+    assert placed.columns == ["doc_id", "source", "shard", "slot"]
+    order = mixing.mix(rows).select("doc_id", F.col("slot").alias("at"), "place")
+    got = placed.join(order, "doc_id").toPandas().sort_values(["shard", "slot"])
+    assert len(got) == 4000 and got["shard"].nunique() == sharding.SHARDS
+    for _, shard in got.groupby("shard"):
+        assert shard.slot.tolist() == list(range(len(shard)))
+        assert shard.sort_values(["at", "place"]).doc_id.tolist() == shard.doc_id.tolist()
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults: two stems with many endings.
     rng = random.Random(11)
