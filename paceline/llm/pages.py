@@ -1,12 +1,10 @@
 """Main text of web pages, with each site's template removed.
 
-Every element outside running text is hashed with all it holds.  Spark counts on how many
-pages of a host each such subtree occurs; one that recurs on a good share of them belongs to
-the site's template, and its text is deleted from every page.  Menus, adverts, forms and
-reader comments that differ from page to page are known by their tags, roles and class names.
-Where a page marks its article, only that is read.
-
-Paragraphs and headings of an article are never template, so copied articles stay whole.
+Every element is hashed with all it holds.  One that recurs on a host in several different
+articles belongs to the site's template, and its text is deleted from every page.  Copies of
+an article count as one, so they stay whole.  Menus, adverts, forms and reader comments that
+differ from page to page are known by their tags, roles and class names.  Where a page marks
+its article, only that is read.
 """
 
 from __future__ import annotations
@@ -20,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.sources.storage import materialize
 from paceline.sources.tables import read_table
 
-#: Least pages, and least share of a host's pages, on which a template's subtree recurs.
-LEAST_PAGES = 5
-LEAST_SHARE = 0.2
+#: Different articles of a host in which a template's subtree recurs at least.
+LEAST_ARTICLES = 5
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd dt td th".split())
@@ -33,7 +31,7 @@ _ARTICLES = frozenset(("article", "main"))
 #: Elements that never hold an article's text.
 _ASIDE = frozenset("head script style noscript template iframe object svg nav aside footer form button select textarea dialog menu".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-#: Words of class names and ids that mark such elements.
+#: Words of class names and ids that mark such elements, unless these hold most of the article.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation"
     " newsletter notice popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -41,25 +39,29 @@ _ASIDE_NAMES = frozenset(
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "aside", "article", "inline", "running", "mark")
+    __slots__ = ("tag", "parts", "aside", "never", "article", "inline", "begin", "number", "mark")
 
-    def __init__(self, tag: str, aside: bool, article: bool, inline: bool = False):
-        self.tag, self.aside, self.article, self.inline = tag, aside, article, inline
+    def __init__(self, tag: str, aside: bool, never: bool, article: bool, inline: bool = False, begin: int = 0, number: int = 0):
+        self.tag, self.aside, self.never, self.article, self.inline, self.begin, self.number = tag, aside, never, article, inline, begin, number
         self.parts: list[bytes] = []
-        self.running = tag in _PARAGRAPHS
         self.mark: int | None = None
 
 
 class _Page(HTMLParser):
-    """Text blocks of one page with the elements around them."""
+    """Text blocks of one page with the elements around them.  Names of elements with a number in ``wrappers`` are ignored."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False)]
+        self.wrappers = wrappers
+        self.open = [_Element("", False, False, False)]
         self.text: list[str] = []
         self.blocks: list[tuple[str, list[_Element]]] = []
         self.has_article = False
-        self.marks: set[int] = set()
+        self.elements = 0
+        #: Characters in paragraphs so far, and between which of them articles and elements known by name lie.
+        self.written = 0
+        self.spans: dict[str, list[tuple[int, int]]] = {"article": [], "main": []}
+        self.named: dict[int, tuple[int, int]] = {}
 
     def flush(self) -> None:
         block = " ".join("".join(self.text).split())
@@ -74,10 +76,18 @@ class _Page(HTMLParser):
             digest = hashlib.blake2b(b"\0".join((element.tag.encode(), *element.parts)), digest_size=8).digest()
             parent = self.open[-1]
             parent.parts.append(digest)
-            parent.running |= element.running
-            if element.tag not in ("html", "body") and not (element.article and (element.running or element.inline)):
+            if element.tag in _ARTICLES and not element.never:
+                self.spans[element.tag].append((element.begin, self.written))
+            if element.number in self.named:
+                self.named[element.number] = (element.begin, self.written)
+            if element.tag not in ("html", "body") and not element.inline:
                 element.mark = int.from_bytes(digest, "little", signed=True)
-                self.marks.add(element.mark)
+
+    def around_article(self) -> frozenset[int]:
+        """Numbers of elements known by name that hold most of the article, or of all paragraphs if none is marked."""
+        spans = self.spans["article"] or self.spans["main"] or [(0, self.written)]
+        begin, end = max(spans, key=lambda span: span[1] - span[0])
+        return frozenset(n for n, (lo, hi) in self.named.items() if 2 * (min(hi, end) - max(lo, begin)) > end - begin)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -96,10 +106,15 @@ class _Page(HTMLParser):
         parent = self.open[-1]
         given = {k: v or "" for k, v in attrs}
         names = re.split(r"[^a-z0-9]+", f"{given.get('class', '')} {given.get('id', '')}".lower()) if given else ()
-        aside = tag in _ASIDE or (tag == "header" and not parent.article) or "hidden" in given or given.get("role") in _ASIDE_ROLES
-        aside |= tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(names)
+        never = tag in _ASIDE or (tag == "header" and not parent.article) or "hidden" in given or given.get("role") in _ASIDE_ROLES
+        self.elements += 1
+        aside = never
+        if tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(names) and self.elements not in self.wrappers:
+            aside = True
+            self.named[self.elements] = (0, 0)
         self.has_article |= tag in _ARTICLES and not (parent.aside or aside)
-        self.open.append(_Element(tag, parent.aside or aside, parent.article or tag in _ARTICLES, parent.inline or parent.tag in _PARAGRAPHS))
+        inline = parent.inline or parent.tag in _PARAGRAPHS
+        self.open.append(_Element(tag, parent.aside or aside, parent.never or never, parent.article or tag in _ARTICLES, inline, self.written, self.elements))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -115,23 +130,77 @@ class _Page(HTMLParser):
         if not self.open[-1].aside:
             self.text.append(data)
         if not data.isspace():
+            if not self.open[-1].never and (self.open[-1].inline or self.open[-1].tag in _PARAGRAPHS):
+                self.written += len(data)
             self.open[-1].parts.append(data.encode("utf-8", "replace"))
 
 
-def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
-    """Blocks of the article, each with the hashes of elements around it, and the hashes of all such elements."""
-    page = _Page()
-    page.feed(html)
-    page.close()
-    page.flush()
-    page.shut(1)
-    marks = lambda elements: [e.mark for e in elements if e.mark is not None]
-    kept = [
-        (text, marks(around))
+def read_page(html: str) -> list[tuple[str, list[int]]]:
+    """Blocks of the article, each with the hashes of elements around it."""
+    wrappers: frozenset[int] = frozenset()
+    while True:
+        page = _Page(wrappers)
+        page.feed(html)
+        page.close()
+        page.flush()
+        page.shut(1)
+        found = page.around_article()
+        if not found:
+            break
+        wrappers |= found
+    return [
+        (text, [e.mark for e in around if e.mark is not None])
         for text, around in page.blocks
         if not page.has_article or (around and around[-1].article)
     ]
-    return kept, sorted(page.marks)
+
+
+def _articles(blocks: list[dict], counts: dict[int, int]) -> dict[int, float]:
+    """For each element of a page, the share that the page has in one article.
+
+    A page whose text, apart from the element, stands on ``n`` pages is an ``n``-th of an
+    article.  ``n`` is the median over the characters of that text.
+    """
+    shares = {}
+    pages = sorted((counts.get(b["block"], 1), b["size"], frozenset(b["marks"])) for b in blocks)
+    for mark in {m for n, _, marks in pages if n >= LEAST_ARTICLES for m in marks}:
+        rest = [(n, size) for n, size, marks in pages if mark not in marks] or [(n, size) for n, size, _ in pages]
+        left = sum(size for _, size in rest) / 2
+        for n, size in rest:
+            left -= size
+            if left <= 0:
+                break
+        shares[mark] = 1 / n
+    return shares
+
+
+def _templates(rows: DataFrame) -> DataFrame:
+    """``host``, ``page`` and ``template``, the hashes of the page's elements that belong to its host's template."""
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("block", pa.int64()), ("size", pa.int64()), ("marks", pa.list_(pa.int64()))]))
+        key = lambda text: int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+        for batch in batches:
+            found = [[{"block": key(text), "size": len(text), "marks": marks} for text, marks in read_page(x)] for x in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], ["host", "page", "blocks"])
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (blocks, counts) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+                found = _articles(blocks, {c["block"]: c["pages"] for c in counts})
+                same = pa.array([i] * len(found), pa.int64())
+                columns = [batch.column(0).take(same), batch.column(1).take(same), pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, ["host", "page", "mark", "share"])
+
+    blocks = "blocks array<struct<block: long, size: long, marks: array<long>>>"
+    pages = materialize(rows.select("host", "page", "html").mapInArrow(elements, f"host string, page long, {blocks}").dropDuplicates(["host", "page"]))
+    held = pages.select("host", "page", F.explode(F.array_distinct("blocks.block")).alias("block"))
+    common = held.groupBy("host", "block").agg(F.count("*").alias("pages")).where("pages > 1")
+    counts = held.join(common, ["host", "block"]).groupBy("host", "page").agg(F.collect_list(F.struct("block", "pages")).alias("counts"))
+    marks = materialize(pages.join(counts, ["host", "page"]).select("host", "page", "blocks", "counts").mapInArrow(shares, "host string, page long, mark long, share double"))
+    # Shares are fractions, whose sum may fall short by a rounding error.
+    template = marks.groupBy("host", "mark").agg(F.sum("share").alias("articles")).where(F.col("articles") > LEAST_ARTICLES - 1e-6)
+    return marks.join(template, ["host", "mark"]).groupBy("host", "page").agg(F.collect_list("mark").alias("template"))
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
@@ -142,33 +211,19 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
     """
     kept = [c for c in pages.columns if c not in (html, "text")]
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), host.alias("host"), F.coalesce(html, F.lit("")).alias("html"))
-
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [read_page(x)[1] for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["host", "marks"])
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), host.alias("host"), F.coalesce(html, F.lit("")).alias("html")).withColumn("page", F.xxhash64("html"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))]))
         for batch in batches:
-            found = [[{"text": text.encode("utf-8", "replace").decode(), "marks": marks} for text, marks in read_page(x)[0]] for x in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], ["row", "host", "blocks"])
-
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = rows.select("host", "html").mapInArrow(elements, "host string, marks array<long>").select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").count()
-    template = recurring.where(F.col("count") >= LEAST_PAGES).join(sizes, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
-    # Each covers a share of the host's pages, so a host has few: no more than a page's elements over that share.
-    templates = template.groupBy("host").agg(F.collect_list("mark").alias("template"))
+            found = [[{"text": text.encode("utf-8", "replace").decode(), "marks": marks} for text, marks in read_page(x)] for x in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(found, kind)], ["row", "host", "page", "blocks"])
+
     row = rows.schema["row"].dataType.simpleString()
-    parsed = rows.mapInArrow(blocks, f"row {row}, host string, blocks array<struct<text: string, marks: array<long>>>")
-    settled = F.forall("blocks", lambda b: F.size(b["marks"]) == 0)
-    text = lambda kept_blocks: F.array_join(F.transform(kept_blocks, lambda b: b["text"]), "\n\n").alias("text")
-    columns = [F.col("row")[c].alias(c) for c in kept]
-    # Most pages hold no element that could be template, and need not meet their host's.
-    plain = parsed.where(settled).select(*columns, text("blocks"))
+    parsed = rows.mapInArrow(blocks, f"row {row}, host string, page long, blocks array<struct<text: string, marks: array<long>>>")
     own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["marks"], F.coalesce("template", F.array().cast("array<long>"))))
-    return plain.unionByName(parsed.where(~settled).join(templates, "host", "left").select(*columns, text(own)))
+    text = F.array_join(F.transform(own, lambda b: b["text"]), "\n\n").alias("text")
+    return parsed.join(_templates(rows), ["host", "page"], "left").select(*[F.col("row")[c].alias(c) for c in kept], text)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -249,6 +249,22 @@ def test_main_text_without_menus_and_templates(spark):
     assert got == {k: f"Story & {k}\n\nfirst line next {k}\n\nsecond {k}" for k in range(6)} | {7: "", 8: "", 9: "A <b>"}
 
 
+def test_recurring_notices_go_and_copied_articles_stay(spark):
+    # Made-up pages: a notice on 6 of 60 different articles, and 8 copies of one more article.
+    notice = "<div><p>Subscribe now and save</p></div>"
+    page = lambda k, text, more="": f"<body><nav>{k}</nav><article><h1>Title {text}</h1>{more}<p>Story of {text}</p><p>End of {text}</p></article></body>"
+    rows = [(k, "http://a.example/x", page(k, k, notice if k < 6 else "")) for k in range(60)] + [(k, "http://a.example/x", page(k, "all")) for k in range(60, 68)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "Title {0}\n\nStory of {0}\n\nEnd of {0}".format(k if k < 60 else "all") for k in range(68)}
+
+
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<main>{}</main>", "{}"])
+def test_names_never_drop_the_article(inner):
+    story = inner.format("<p>A long story</p><p>with an end</p>")
+    html = f"<body><div id=page class=with-sidebar><div class='content has-sidebar'>{story}</div><div class=sidebar><p>Other</p></div></div></body>"
+    assert [text for text, _ in pages.read_page(html)] == ["A long story", "with an end"]
+
+
 def test_nearest_vectors_match_a_full_scan(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, rng.standard_normal(8).round(1).tolist()) for i in range(500)]
