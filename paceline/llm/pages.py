@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.llm import bitmaps
 from paceline.sources.storage import materialize
 from paceline.sources.tables import read_table
 
@@ -213,6 +214,14 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), host.alias("host"), F.coalesce(html, F.lit("")).alias("html")).withColumn("page", F.xxhash64("html"))
 
+    templates = materialize(_templates(rows))
+    # Most pages hold no template element, and their texts need not be shuffled.
+    shared = pages.sparkSession.sparkContext.broadcast(bitmaps.build(templates, "page"))
+
+    def chosen(batches: Iterator[pa.RecordBatch], joined: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(bitmaps.maybe(shared.value, batch.column(3).to_numpy()) == joined))
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("text", pa.string()), ("marks", pa.list_(pa.int64()))]))
         for batch in batches:
@@ -220,10 +229,14 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(found, kind)], ["row", "host", "page", "blocks"])
 
     row = rows.schema["row"].dataType.simpleString()
-    parsed = rows.mapInArrow(blocks, f"row {row}, host string, page long, blocks array<struct<text: string, marks: array<long>>>")
+    parsed = lambda joined: rows.mapInArrow(
+        lambda batches: blocks(chosen(batches, joined)), f"row {row}, host string, page long, blocks array<struct<text: string, marks: array<long>>>"
+    )
+    columns = [F.col("row")[c].alias(c) for c in kept]
+    text = lambda kept_blocks: F.array_join(F.transform(kept_blocks, lambda b: b["text"]), "\n\n").alias("text")
     own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["marks"], F.coalesce("template", F.array().cast("array<long>"))))
-    text = F.array_join(F.transform(own, lambda b: b["text"]), "\n\n").alias("text")
-    return parsed.join(_templates(rows), ["host", "page"], "left").select(*[F.col("row")[c].alias(c) for c in kept], text)
+    cleaned = parsed(True).join(templates, ["host", "page"], "left").select(*columns, text(own))
+    return parsed(False).select(*columns, text(F.col("blocks"))).unionByName(cleaned)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
