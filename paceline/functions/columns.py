@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
+# Parser options that leave out what is not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -126,6 +129,22 @@ def athlete_id(athlete_json: Column | str = "athlete") -> Column:
     return F.from_json(col(athlete_json), "struct<id:bigint>")["id"]
 
 
+def one_document(text: Column | str) -> Column:
+    """True if nothing follows the first JSON document in ``text``, which parsers would pass over.
+
+    As the first of two array elements, a text gives exactly two only if it holds one document.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col(text), F.lit(",0]"))) == 2, F.lit(False))
+
+
+def strict_json(text: Column | str, kind: str) -> Column:
+    """``text`` parsed as ``kind``, or NULL unless it is exactly one JSON document of that kind.
+
+    The plain parser also takes single quotes, ``NaN`` and text after the document.
+    """
+    return F.when(one_document(text), F.from_json(col(text), kind, STRICT_JSON))
+
+
 _ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?" + r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
