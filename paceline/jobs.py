@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.operators.chart import POINT_COLUMNS
-from paceline.plans import activity_reports, charts, extract, series, snapshots
+from paceline.plans import activity_reports, charts, extract, refresh, series, snapshots
 from paceline.sources import tables
 from paceline.sources.storage import materialize, publish, read_published, run_folder
 from paceline.streaming import daily_stream, extract_stream
@@ -96,16 +95,14 @@ def progress_trend_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame
 def progress_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Compute the three charts and publish them as outputs ``run``, ``ride_speed``, ``ride_power``."""
     root = output or run_folder(spark, "progress_report")
-    version = charts.publish_report(charts.progress_points(tables.activities(spark, tables_dir)), root)
-    return spark.read.parquet(f"{root}/data/version={version}").select(*POINT_COLUMNS)
+    return charts.published_points(charts.progress_points(tables.activities(spark, tables_dir)), root)
 
 
 def progress_report_by_athlete(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The report for every athlete at once, published per chart."""
     root = output or run_folder(spark, "progress_report_by_athlete")
     points = charts.progress_points(tables.activities(spark, tables_dir), by_athlete=True)
-    version = charts.publish_report(points, root)
-    return spark.read.parquet(f"{root}/data/version={version}").select(series.ATHLETE, *POINT_COLUMNS)
+    return charts.published_points(points, root)
 
 
 def activity_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,19 +147,27 @@ def detail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_snapshot(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write one NDJSON snapshot per complete extract and the rejects; return the lines.
+    """Write one NDJSON snapshot per complete extract and the rejects; return the lines."""
+    root = output or run_folder(spark, "extract_snapshot")
+    lines, _ = refresh.write_extracts(
+        tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir), tables.activity_details(spark, tables_dir), root
+    )
+    return lines
+
 
-    The listing verdicts and the paired occurrences are computed once and reused by
-    the snapshot, the rejects and the per-extract commits.
+def extract_to_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """One scheduled run: landed responses become snapshots, are merged into the activities, and renew all charts.
+
+    With a lasting ``output`` folder, each run goes on from the activities table that the
+    last one left there.
     """
-    runs = tables.extract_runs(spark, tables_dir)
-    pages = tables.list_pages(spark, tables_dir)
-    details = tables.activity_details(spark, tables_dir)
-    status = materialize(extract.extract_status(runs, pages), "extract_status")
-    paired = materialize(extract.paired_occurrences(runs, pages, details, status), "extract_pairs")
-    snapshot = extract.snapshot_lines_of(paired)
-    extract.write_snapshots(snapshot, extract.rejects_of(status, paired), status, output or run_folder(spark, "extract_snapshot"))
-    return snapshot
+    return refresh.extract_to_report(
+        tables.activities(spark, tables_dir),
+        tables.extract_runs(spark, tables_dir),
+        tables.list_pages(spark, tables_dir),
+        tables.activity_details(spark, tables_dir),
+        output or run_folder(spark, "extract_to_report"),
+    )
 
 
 def extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,10 +230,10 @@ def load_latest_snapshots(spark: SparkSession, tables_dir: str, output: str | No
 
     Failing lines of refused files are published beside it as ``refused``.
     """
-    lines = tables.snapshot_lines(spark, tables_dir)
+    checked = snapshots.newest_checked(tables.snapshot_lines(spark, tables_dir))
     root = output or run_folder(spark, "load_latest_snapshots")
-    publish(snapshots.refused_files(lines), f"{root}/refused")
-    publish(snapshots.load_latest_snapshots(lines), f"{root}/activities")
+    publish(snapshots.failing_lines(checked, "snapshot", "line_no"), f"{root}/refused")
+    publish(snapshots.whole_files(checked), f"{root}/activities")
     return read_published(spark, f"{root}/activities")
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,7 +100,12 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, root: str, unit: str = "all") -> str | None:
     """Name of the newest committed version of one unit, or None if never published."""
-    rows = committed_versions(spark, root).where(F.col("unit") == unit).select("version").collect()
+    try:
+        rows = committed_versions(spark, root).where(F.col("unit") == unit).select("version").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     return rows[0]["version"] if rows else None
 
 
@@ -117,13 +123,23 @@ def read_published(spark: SparkSession, root: str, unit: str = "all", partition:
     return spark.read.parquet(path)
 
 
+def text_rows(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    """Lines of the text files under ``path`` (column ``value``) with ``keys``, taken from folder names as text.
+
+    An output without any line has no such folders; it gives no rows.
+    """
+    if not set(keys) <= set(spark.read.text(path).columns):
+        return spark.read.text(path).select("value", *[F.lit(None).cast("string").alias(k) for k in keys])
+    return spark.read.schema(", ".join(f"`{c}` string" for c in ("value", *keys))).text(path)
+
+
 def read_lines(spark: SparkSession, root: str, key: str, own_units: bool = False) -> DataFrame:
     """Lines of the newest committed version of an NDJSON output: columns ``key`` and ``line``.
 
     ``key`` names the output's folders.  With ``own_units``, each of them was committed as
     a unit of its own and is read in its own newest version.
     """
-    rows = spark.read.schema(f"line string, version string, `{key}` string").text(f"{root}/data")
+    rows = text_rows(spark, f"{root}/data", "version", key).withColumnRenamed("value", "line")
     rows = rows.withColumn("unit", F.col(key) if own_units else F.lit("all"))
     return rows.join(committed_versions(spark, root), ["unit", "version"], "left_semi").select(key, "line")
 

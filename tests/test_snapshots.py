@@ -177,7 +177,7 @@ def test_unicode_white_space_is_blank_and_newest_files_load_whole_or_not(spark):
     ]
     lines = spark.createDataFrame(rows, "snapshot string, landed_at timestamp, line_no long, line string")
     assert sorted(r.id for r in snapshots.load_latest_snapshots(lines).collect()) == [2, 5]
-    assert [(r.snapshot, r.line_no) for r in snapshots.refused_files(lines).collect()] == [(rows[4][0], 2)]
+    assert [(r.snapshot, r.line_no) for r in snapshots.failing_lines(snapshots.newest_checked(lines), "snapshot", "line_no").collect()] == [(rows[4][0], 2)]
     assert {r.athlete_id for r in snapshots.snapshot_file_status(lines).collect()} == {7, 8, None}
 
 
