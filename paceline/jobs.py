@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.plans import activity_reports, charts, extract, refresh, series, snapshots
+from paceline.plans import activity_reports, charts, extract, recordings, refresh, request_windows, series, snapshots, training
 from paceline.sources import tables
 from paceline.sources.storage import materialize, publish, read_published, run_folder
 from paceline.streaming import daily_stream, extract_stream
@@ -120,6 +120,26 @@ def approx_run_pace_quantiles_by_athlete(spark: SparkSession, tables_dir: str) -
     return activity_reports.approx_run_pace_quantiles_by_athlete(tables.activities(spark, tables_dir))
 
 
+def overlapping_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of one athlete's activities recorded at the same time, with the seconds they share."""
+    return recordings.overlapping_recordings(tables.activities(spark, tables_dir))
+
+
+def safe_extract_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The widest lookback window of each athlete that keeps every extract within the request limit."""
+    return request_windows.safe_extract_windows(tables.activities(spark, tables_dir))
+
+
+def training_load_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily load, fitness, fatigue and form of every athlete."""
+    return training.training_load_by_athlete(tables.activities(spark, tables_dir))
+
+
+def best_effort_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every athlete's personal records over each standard distance."""
+    return training.best_effort_records(tables.activities(spark, tables_dir))
+
+
 def activities_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored activities of each extract run's athlete strictly inside its lookback window."""
     return activity_reports.activities_in_window(
