@@ -63,15 +63,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLES["up"], _TABLES["down"]
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased (A-Z only) UTF-8 bytes of a string column and where each text begins; null is empty."""
+def text_bytes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a string column, A-Z in lower case if wanted, and where each text begins; null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
-    return _LOWER[raw], bounds - bounds[0]
+    return _LOWER[raw] if lower else raw, bounds - bounds[0]
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,9 +93,9 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(out)
 
 
-def split_words(column: pa.Array, separators: tuple[int, ...] = WHITE_SPACE) -> Words:
+def split_words(column: pa.Array, separators: tuple[int, ...] = WHITE_SPACE, lower: bool = True) -> Words:
     """Words (runs of bytes other than ``separators``) of every text, in order."""
-    data, bounds = text_bytes(column)
+    data, bounds = text_bytes(column, lower)
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     inside = inside[data]
