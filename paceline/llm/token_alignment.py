@@ -20,7 +20,7 @@ import functools
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -37,7 +37,7 @@ from paceline.sources.storage import run_folder
 #: Most id pairs whose counts every task gets.
 COMMON = 1 << 19
 #: Windows whose alignment a task keeps; at that number it starts anew.
-KEPT_WINDOWS = 1 << 17
+KEPT_WINDOWS = 1 << 18
 #: How byte-level vocabularies cut text before merging: contractions, letters, digits, other signs, white space.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE_MARK = "▁"
@@ -84,49 +84,20 @@ class _Tokenizers:
             [own.get(i, b"") for i in range(max(own) + 1)],
             [bytes([int(n[3:5], 16)]) if second.is_byte(i) else n.replace(_SPACE_MARK, " ").encode() for i, n in enumerate(names)],
         )
-        self.lengths = tuple(np.array([len(b) for b in table]) for table in self.bytes)
+        self.sizes = tuple(np.array([len(b) for b in table]) for table in self.bytes)
         self.spaced = np.array([b[:1] == b" " for b in self.bytes[0]])
-        self.windows: dict[tuple, int] = {}
-        self.texts: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[np.ndarray] = []
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """Number under which the alignment of a window is kept."""
-        known = self.windows.get((a, b))
-        if known is None:
-            known = self.windows[a, b] = len(self.texts)
-            text, groups, links = self.align(a, b)
-            self.texts.append(text)
-            self.groups.append(groups)
-            self.links.append(np.array(links, np.int64))
-        return known
-
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, list[int]]:
-        """Groups as text, their number, and every linked pair as ``a * size of b + b``."""
-        (a_len, b_len), size = self.lengths, len(self.bytes[1])
-        i = j = first_i = first_j = 0
-        a_end, b_end = a_len[a[0]], b_len[b[0]]
-        links, groups = [a[0] * size + b[0]], []
-        while True:
-            if a_end == b_end:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                if i == len(a):
-                    return ";".join(groups), len(groups), links
-                first_i, first_j = i, j
-                a_end, b_end = a_end + a_len[a[i]], b_end + b_len[b[j]]
-            elif a_end < b_end:
-                i += 1
-                a_end += a_len[a[i]]
-            else:
-                j += 1
-                b_end += b_len[b[j]]
-            links.append(a[i] * size + b[j])
-
-    def forget(self) -> None:
-        if len(self.texts) > KEPT_WINDOWS:
-            self.windows, self.texts, self.groups, self.links = {}, [], [], []
+        first_size, second_size = map(len, self.bytes)
+        # Every id as text with what can follow it: a further id, the other side, another group or window.
+        self.written = [f"{i}{after}" for size, marks in ((first_size, ",|"), (second_size, ",;\n")) for after in marks for i in range(size)]
+        self.windows: dict[tuple, str] = {}
+
+    def groups(self, windows: list[tuple], write: Callable[[list[int]], list[str]]) -> list[str]:
+        """Groups of each window as text; ``write`` aligns those whose ids have not come before."""
+        if len(self.windows) >= KEPT_WINDOWS:
+            self.windows = {}
+        fresh = [k for k, window in enumerate(windows) if window not in self.windows]
+        self.windows.update(zip((windows[k] for k in fresh), write(fresh)))
+        return list(map(self.windows.__getitem__, windows))
 
 
 @functools.lru_cache(maxsize=1)
@@ -134,7 +105,7 @@ def _tokenizers(files: Vocabularies) -> _Tokenizers:
     return _Tokenizers(files)
 
 
-def _prefix_hashes(ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def _sequence_hashes(ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """A hash of the ids between each two cuts."""
     with np.errstate(over="ignore"):
         values = mix(ids.astype(np.uint64) + np.uint64(1))
@@ -142,9 +113,14 @@ def _prefix_hashes(ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         return np.add.reduceat(mix(values + place.astype(np.uint64)), cuts[:-1])
 
 
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its stop."""
+    sizes = stops - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _aligned(texts: list[str], tools: _Tokenizers) -> dict[str, list]:
     """Token numbers, groups and links of every text; nothing for those that a vocabulary cannot spell."""
-    tools.forget()
     n = len(texts)
     both = [encode(texts) for encode in tools.encode]
     for i, text in enumerate(texts):
@@ -152,36 +128,50 @@ def _aligned(texts: list[str], tools: _Tokenizers) -> dict[str, list]:
         if not text or any(b"".join(map(table.__getitem__, ids[i])) != whole for table, ids in zip(tools.bytes, both)):
             both[0][i], both[1][i] = [], []
     counts = [np.array([len(x) for x in ids], np.int64) for ids in both]
-    a, b = (np.fromiter(chain.from_iterable(ids), np.int64, int(c.sum())) for ids, c in zip(both, counts))
+    a_ids, b_ids = (list(chain.from_iterable(ids)) for ids in both)
     out = {"n_a": counts[0], "n_b": counts[1], "n_groups": np.zeros(n, np.int64), "n_links": np.zeros(n, np.int64), "groups": [""] * n}
-    if not len(a):
+    if not a_ids:
         return out | {"pairs": np.zeros(0, np.int64), "times": np.zeros(0, np.int64), "offsets": np.zeros(n + 1, np.int64)}
     # Both give the same bytes for every text left, so their ends can be compared over the whole batch.
-    a_ends, b_ends = np.cumsum(tools.lengths[0][a]), np.cumsum(tools.lengths[1][b])
+    a, b = np.array(a_ids), np.array(b_ids)
+    a_ends, b_ends = np.cumsum(tools.sizes[0][a]), np.cumsum(tools.sizes[1][b])
+    a_owner = np.repeat(np.arange(n), counts[0])
     at = np.searchsorted(b_ends, a_ends)
-    last = np.cumsum(counts[0])[counts[0] > 0] - 1
-    before_space = np.append(tools.spaced[a[1:]], True)
-    before_space[last] = True
-    anchor = np.flatnonzero((b_ends[at] == a_ends) & before_space)
+    shared = b_ends[at] == a_ends
+    before_space = np.append(tools.spaced[a[1:]] | (a_owner[1:] != a_owner[:-1]), True)
+    anchor = np.flatnonzero(shared & before_space)
     a_cuts, b_cuts = np.append(0, anchor + 1), np.append(0, at[anchor] + 1)
     with np.errstate(over="ignore"):
-        windows = mix(_prefix_hashes(a, a_cuts)) + _prefix_hashes(b, b_cuts)
+        windows = mix(_sequence_hashes(a, a_cuts)) + _sequence_hashes(b, b_cuts)
     _, first, number = np.unique(windows, return_index=True, return_inverse=True)
-    known = [tools.window(tuple(a[a_cuts[k] : a_cuts[k + 1]].tolist()), tuple(b[b_cuts[k] : b_cuts[k + 1]].tolist())) for k in first.tolist()]
-    strings = [tools.texts[k] for k in known]
-    links = [tools.links[k] for k in known]
-    sizes = np.array([len(x) for x in links])
-    owner = np.searchsorted(np.cumsum(counts[0]), a_cuts[:-1], side="right")
-    out["n_groups"] = np.bincount(owner, np.array([tools.groups[k] for k in known])[number], minlength=n).astype(np.int64)
-    out["n_links"] = np.bincount(owner, sizes[number], minlength=n).astype(np.int64)
-    bounds = np.searchsorted(owner, np.arange(n + 1)).tolist()
+    edges = [x[first] for x in (a_cuts[:-1], a_cuts[1:], b_cuts[:-1], b_cuts[1:])]
+    b_shared = np.zeros(len(b), bool)
+    b_shared[at[shared]] = True
+
+    def write(chosen: list[int]) -> list[str]:
+        """Put the tokens of windows in order, group by group, each with the sign that follows it."""
+        a_from, a_to, b_from, b_to = (x[chosen] for x in edges)
+        here, there = _ranges(a_from, a_to), _ranges(b_from, b_to)
+        a_last, b_last = shared[here].astype(np.int64), b_shared[there].astype(np.int64)
+        order = np.argsort(np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1]), kind="stable")
+        b_last[np.cumsum(b_to - b_from) - 1] = 2
+        size, other = map(len, tools.sizes)
+        codes = np.concatenate([a[here] + a_last * size, b[there] + b_last * other + 2 * size])[order]
+        return "".join(map(tools.written.__getitem__, codes.tolist())).split("\n")[:-1]
+
+    strings = tools.groups([(tuple(a_ids[i:j]), tuple(b_ids[k:m])) for i, j, k, m in zip(*(x.tolist() for x in edges))], write)
+    bounds = np.searchsorted(a_owner[a_cuts[:-1]], np.arange(n + 1)).tolist()
     listed = number.tolist()
     out["groups"] = [";".join(map(strings.__getitem__, listed[lo:hi])) for lo, hi in zip(bounds[:-1], bounds[1:])]
-    # All links of the batch, then one entry for each text and pair.
-    starts, many = (np.cumsum(sizes) - sizes)[number], sizes[number]
-    flat = np.concatenate(links)[np.repeat(starts - np.cumsum(many) + many, many) + np.arange(many.sum())]
-    span = len(tools.bytes[0]) * len(tools.bytes[1])
-    pairs, times = np.unique(np.repeat(owner, many) * span + flat, return_counts=True)
+    out["n_groups"] = np.bincount(a_owner[shared], minlength=n)
+    # Each stretch between two cuts of any kind lies in one token of either vocabulary: a link.
+    ends = np.sort(np.concatenate([a_ends, b_ends[~b_shared]]), kind="stable")
+    a_at = np.searchsorted(a_ends, ends)
+    owner = a_owner[a_at]
+    out["n_links"] = np.bincount(owner, minlength=n)
+    size = len(tools.sizes[1])
+    span = len(tools.sizes[0]) * size
+    pairs, times = np.unique(owner * span + a[a_at] * size + b[np.searchsorted(b_ends, ends)], return_counts=True)
     return out | {"pairs": pairs % span, "times": times, "offsets": np.searchsorted(pairs, np.arange(n + 1) * span)}
 
 
