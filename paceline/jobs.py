@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.plans import activity_reports, charts, extract, recordings, refresh, request_windows, series, snapshots, training
+from paceline.plans import activity_reports, changes, charts, extract, phases, recordings, refresh, request_windows, series, snapshots, training
 from paceline.sources import tables
 from paceline.sources.storage import materialize, publish, read_published, run_folder
 from paceline.streaming import daily_stream, extract_stream
@@ -190,6 +190,30 @@ def extract_to_report(spark: SparkSession, tables_dir: str, output: str | None =
     )
 
 
+def activities_gone_upstream(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Load the landed extracts, then find stored activities that they no longer list."""
+    root = output or run_folder(spark, "activities_gone_upstream")
+    runs, pages = tables.extract_runs(spark, tables_dir), tables.list_pages(spark, tables_dir)
+    merged = refresh.load_extracts(tables.activities(spark, tables_dir), runs, pages, tables.activity_details(spark, tables_dir), root)
+    return changes.activities_gone_upstream(merged, runs, pages)
+
+
+def changed_charts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Merge landed snapshots and republish the charts of just the athletes they touch."""
+    root = output or run_folder(spark, "changed_charts")
+    return changes.changed_charts(tables.activities(spark, tables_dir), tables.snapshot_lines(spark, tables_dir), root)
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-by-field differences between successive landed versions of each activity."""
+    return changes.snapshot_changes(tables.snapshot_lines(spark, tables_dir))
+
+
+def pace_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady pace in every athlete's running history."""
+    return phases.pace_phases(tables.activities(spark, tables_dir))
+
+
 def extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incomplete or error-page extracts, and listed ids without a usable detail."""
     return extract.extract_rejects(

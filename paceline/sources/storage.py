@@ -98,14 +98,21 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame:
     return commits.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def latest_version(spark: SparkSession, root: str, unit: str = "all") -> str | None:
-    """Name of the newest committed version of one unit, or None if never published."""
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether anything was ever committed at ``root``."""
     try:
-        rows = committed_versions(spark, root).where(F.col("unit") == unit).select("version").collect()
+        return bool(committed_versions(spark, root).take(1))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        return False
+
+
+def latest_version(spark: SparkSession, root: str, unit: str = "all") -> str | None:
+    """Name of the newest committed version of one unit, or None if never published."""
+    if not is_published(spark, root):
         return None
+    rows = committed_versions(spark, root).where(F.col("unit") == unit).select("version").collect()
     return rows[0]["version"] if rows else None
 
 
