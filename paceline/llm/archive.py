@@ -12,10 +12,14 @@ the opening words as separator, and works on any file system.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paceline.llm import bitmaps
 from paceline.sources.storage import materialize, run_folder
 from paceline.sources.tables import read_table
 
@@ -36,11 +40,24 @@ def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Add ``digest`` and ``refers_to``: of equal payloads, the largest ``page_id`` is the original.
 
     Payloads under ``least_bytes`` are all originals.  Where rows repeat that id, all of them are.
+    Only payloads that occur more than once are joined with their originals; the others stay
+    where they are.
     """
-    keyed = pages.withColumn("payload", F.coalesce("html", F.lit(""))).drop("html").withColumn("digest", base32_sha1(F.col("payload")))
+    keyed = pages.withColumn("payload", F.coalesce("html", F.lit(""))).drop("html").withColumn("digest", base32_sha1(F.col("payload"))).withColumn("_key", F.xxhash64("digest"))
     original = keyed.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-    shared = original.where("copies > 1").select("digest", "original")
-    return keyed.join(shared, "digest", "left").withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))).drop("original")
+    shared = materialize(original.where("copies > 1").select("digest", "original"))
+    repeated = pages.sparkSession.sparkContext.broadcast(bitmaps.build(shared.select(F.xxhash64("digest").alias("key")), "key"))
+
+    def chosen(joined: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(bitmaps.maybe(repeated.value, batch.column("_key").to_numpy()) == joined))
+
+        return keyed.mapInArrow(run, keyed.schema).drop("_key")
+
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
+    copies = chosen(True).join(shared, "digest", "left").withColumn("refers_to", refers_to).drop("original")
+    return copies.unionByName(chosen(False).withColumn("refers_to", F.lit(None).cast(pages.schema["page_id"].dataType)))
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
