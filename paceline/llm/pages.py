@@ -24,6 +24,8 @@ from paceline.sources.tables import read_table
 
 #: Different articles of a host in which a template's subtree recurs at least.
 LEAST_ARTICLES = 5
+#: How many times as large a share of its own host's pages a template's text stands on, compared with other hosts that hold it.
+OWN_HOST = 4
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd dt td th".split())
@@ -32,12 +34,24 @@ _ARTICLES = frozenset(("article", "main"))
 #: Elements that never hold an article's text.
 _ASIDE = frozenset("head script style noscript template iframe object svg nav aside footer form button select textarea dialog menu".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-#: Words of class names and ids that mark such elements, unless these hold most of the article.
+#: Class names and ids that mark such elements, unless these hold most of the article.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation"
     " newsletter notice popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words that such names are often compounded with, as in ``site-footer`` or ``comment-list``.
+_LAYOUT_WORDS = frozenset(
+    "site page main top bottom left right primary secondary global sticky inline post article block box area section panel slot unit bar list item items links posts"
+    " wrap wrapper container form signup button buttons icons media network text label notice message".split()
+)
+
+
+def _names_aside(name: str) -> bool:
+    """True for a class name or id that is a word for page furniture, or is made of such words and layout words only."""
+    parts = [p for p in re.split(r"[^a-z0-9]+", name) if p and not p.isdigit()]
+    return not _ASIDE_NAMES.isdisjoint(parts) and all(p in _ASIDE_NAMES or p in _LAYOUT_WORDS for p in parts)
+
 
 class _Element:
     __slots__ = ("tag", "parts", "aside", "never", "article", "inline", "begin", "number", "mark")
@@ -61,7 +75,7 @@ class _Page(HTMLParser):
         self.elements = 0
         #: Characters in paragraphs so far, and between which of them articles and elements known by name lie.
         self.written = 0
-        self.spans: dict[str, list[tuple[int, int]]] = {"article": [], "main": []}
+        self.spans: dict[str, list[tuple[int, int, bool]]] = {"article": [], "main": []}
         self.named: dict[int, tuple[int, int]] = {}
 
     def flush(self) -> None:
@@ -78,16 +92,19 @@ class _Page(HTMLParser):
             parent = self.open[-1]
             parent.parts.append(digest)
             if element.tag in _ARTICLES and not element.never:
-                self.spans[element.tag].append((element.begin, self.written))
+                self.spans[element.tag].append((element.begin, self.written, element.aside))
             if element.number in self.named:
                 self.named[element.number] = (element.begin, self.written)
             if element.tag not in ("html", "body") and not element.inline:
                 element.mark = int.from_bytes(digest, "little", signed=True)
 
     def around_article(self) -> frozenset[int]:
-        """Numbers of elements known by name that hold most of the article, or of all paragraphs if none is marked."""
-        spans = self.spans["article"] or self.spans["main"] or [(0, self.written)]
-        begin, end = max(spans, key=lambda span: span[1] - span[0])
+        """Numbers of elements known by name that hold most of the article, or of all paragraphs if none is marked.
+
+        Reader comments can be marked as articles too, so one outside such elements comes first.
+        """
+        spans = self.spans["article"] or self.spans["main"] or [(0, self.written, False)]
+        begin, end, _ = max(spans, key=lambda span: (not span[2] and span[1] > span[0], span[1] - span[0]))
         return frozenset(n for n, (lo, hi) in self.named.items() if 2 * (min(hi, end) - max(lo, begin)) > end - begin)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -106,11 +123,11 @@ class _Page(HTMLParser):
                 self.shut(last)
         parent = self.open[-1]
         given = {k: v or "" for k, v in attrs}
-        names = re.split(r"[^a-z0-9]+", f"{given.get('class', '')} {given.get('id', '')}".lower()) if given else ()
+        names = f"{given.get('class', '')} {given.get('id', '')}".lower().split() if given else ()
         never = tag in _ASIDE or (tag == "header" and not parent.article) or "hidden" in given or given.get("role") in _ASIDE_ROLES
         self.elements += 1
         aside = never
-        if tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(names) and self.elements not in self.wrappers:
+        if tag not in ("html", "body") and any(map(_names_aside, names)) and self.elements not in self.wrappers:
             aside = True
             self.named[self.elements] = (0, 0)
         self.has_article |= tag in _ARTICLES and not (parent.aside or aside)
@@ -156,15 +173,15 @@ def read_page(html: str) -> list[tuple[str, list[int]]]:
     ]
 
 
-def _articles(blocks: list[dict], counts: dict[int, int]) -> dict[int, float]:
-    """For each element of a page, the share that the page has in one article.
+def _articles(blocks: list[dict], counts: dict[int, int], own: set[int]) -> dict[int, float]:
+    """For each element of a page with a block of ``own``, the share that the page has in one article.
 
     A page whose text, apart from the element, stands on ``n`` pages is an ``n``-th of an
     article.  ``n`` is the median over the characters of that text.
     """
     shares = {}
     pages = sorted((counts.get(b["block"], 1), b["size"], frozenset(b["marks"])) for b in blocks)
-    for mark in {m for n, _, marks in pages if n >= LEAST_ARTICLES for m in marks}:
+    for mark in {m for b in blocks if b["block"] in own for m in b["marks"]}:
         rest = [(n, size) for n, size, marks in pages if mark not in marks] or [(n, size) for n, size, _ in pages]
         left = sum(size for _, size in rest) / 2
         for n, size in rest:
@@ -188,7 +205,7 @@ def _templates(rows: DataFrame) -> DataFrame:
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, (blocks, counts) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                found = _articles(blocks, {c["block"]: c["pages"] for c in counts})
+                found = _articles(blocks, {c["block"]: c["pages"] for c in counts}, {c["block"] for c in counts if c["own"]})
                 same = pa.array([i] * len(found), pa.int64())
                 columns = [batch.column(0).take(same), batch.column(1).take(same), pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, ["host", "page", "mark", "share"])
@@ -196,8 +213,14 @@ def _templates(rows: DataFrame) -> DataFrame:
     blocks = "blocks array<struct<block: long, size: long, marks: array<long>>>"
     pages = materialize(rows.select("host", "page", "html").mapInArrow(elements, f"host string, page long, {blocks}").dropDuplicates(["host", "page"]))
     held = pages.select("host", "page", F.explode(F.array_distinct("blocks.block")).alias("block"))
-    common = held.groupBy("host", "block").agg(F.count("*").alias("pages")).where("pages > 1")
-    counts = held.join(common, ["host", "block"]).groupBy("host", "page").agg(F.collect_list(F.struct("block", "pages")).alias("counts"))
+    sizes = pages.groupBy("host").agg(F.count("*").alias("size"))
+    common = materialize(held.groupBy("host", "block").agg(F.count("*").alias("pages")).join(sizes, "host"))
+    # Text that other hosts hold about as often was copied there, like a quotation; it is no template of this host.
+    spread = common.groupBy("block").agg(F.sum("pages").alias("all"), F.sum("size").alias("sizes"), F.max("pages").alias("most")).where(f"most >= {LEAST_ARTICLES}")
+    own = F.col("pages") * (F.col("sizes") - F.col("size")) >= OWN_HOST * (F.col("all") - F.col("pages")) * F.col("size")
+    own = common.where(f"pages >= {LEAST_ARTICLES}").join(spread, "block").where(own).select("host", "block", F.lit(True).alias("own"))
+    common = common.where("pages > 1").join(own, ["host", "block"], "left").withColumn("own", F.coalesce("own", F.lit(False)))
+    counts = held.join(common, ["host", "block"]).groupBy("host", "page").agg(F.collect_list(F.struct("block", "pages", "own")).alias("counts"))
     marks = materialize(pages.join(counts, ["host", "page"]).select("host", "page", "blocks", "counts").mapInArrow(shares, "host string, page long, mark long, share double"))
     # Shares are fractions, whose sum may fall short by a rounding error.
     template = marks.groupBy("host", "mark").agg(F.sum("share").alias("articles")).where(F.col("articles") > LEAST_ARTICLES - 1e-6)

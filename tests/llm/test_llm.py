@@ -277,3 +277,22 @@ def test_nearest_vectors_match_a_full_scan(spark):
         order = [i for i in np.lexsort((ids, -score)) if ids[i] != q][:10]
         mine = sorted((r.rank, r.vec_id, r.score) for r in got if r.query_id == q)
         assert mine == [(k + 1, ids[i], score[i]) for k, i in enumerate(order)]
+
+
+def test_names_that_only_sound_like_furniture_keep_their_text():
+    html = "<article><p>Start</p><div class='social-history'><p>Workers and guilds</p></div><div class='site-footer'><p>Imprint</p></div><div class='comment-list'><p>me too</p></div></article>"
+    assert [text for text, _ in pages.read_page(html)] == ["Start", "Workers and guilds"]
+
+
+def test_long_comments_are_not_taken_for_the_article():
+    html = f"<body><article><p>A short story</p></article><div class=comments><article><p>{'I disagree. ' * 40}</p></article></div></body>"
+    assert [text for text, _ in pages.read_page(html)] == ["A short story"]
+
+
+def test_text_copied_between_hosts_is_no_template(spark):
+    # Made-up pages: one passage quoted on many hosts, and one notice that only the first host shows.
+    page = lambda k, more: f"<article><h1>Title {k}</h1><p>A longer story of {k}, told in its own words</p>{more}</article>"
+    quoted, notice = "<p>To be or not to be</p>", "<p>We are hiring</p>"
+    rows = [(100 * h + k, f"http://h{h}.example/x", page(100 * h + k, quoted + (notice if h == 0 else ""))) for h in range(5) for k in range(8)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n\nA longer story of {i}, told in its own words\n\nTo be or not to be" for i, _, _ in rows}
