@@ -89,9 +89,9 @@ class _Tokenizers:
         first_size, second_size = map(len, self.bytes)
         # Every id as text with what can follow it: a further id, the other side, another group or window.
         self.written = [f"{i}{after}" for size, marks in ((first_size, ",|"), (second_size, ",;\n")) for after in marks for i in range(size)]
-        self.windows: dict[tuple, str] = {}
+        self.windows: dict[tuple[bytes, bytes], str] = {}
 
-    def groups(self, windows: list[tuple], write: Callable[[list[int]], list[str]]) -> list[str]:
+    def groups(self, windows: list[tuple[bytes, bytes]], write: Callable[[list[int]], list[str]]) -> list[str]:
         """Groups of each window as text; ``write`` aligns those whose ids have not come before."""
         if len(self.windows) >= KEPT_WINDOWS:
             self.windows = {}
@@ -128,12 +128,11 @@ def _aligned(texts: list[str], tools: _Tokenizers) -> dict[str, list]:
         if not text or any(b"".join(map(table.__getitem__, ids[i])) != whole for table, ids in zip(tools.bytes, both)):
             both[0][i], both[1][i] = [], []
     counts = [np.array([len(x) for x in ids], np.int64) for ids in both]
-    a_ids, b_ids = (list(chain.from_iterable(ids)) for ids in both)
     out = {"n_a": counts[0], "n_b": counts[1], "n_groups": np.zeros(n, np.int64), "n_links": np.zeros(n, np.int64), "groups": [""] * n}
-    if not a_ids:
+    if not counts[0].any():
         return out | {"pairs": np.zeros(0, np.int64), "times": np.zeros(0, np.int64), "offsets": np.zeros(n + 1, np.int64)}
     # Both give the same bytes for every text left, so their ends can be compared over the whole batch.
-    a, b = np.array(a_ids), np.array(b_ids)
+    a, b = (np.fromiter(chain.from_iterable(ids), np.int64, int(count.sum())) for ids, count in zip(both, counts))
     a_ends, b_ends = np.cumsum(tools.sizes[0][a]), np.cumsum(tools.sizes[1][b])
     a_owner = np.repeat(np.arange(n), counts[0])
     at = np.searchsorted(b_ends, a_ends)
@@ -159,7 +158,9 @@ def _aligned(texts: list[str], tools: _Tokenizers) -> dict[str, list]:
         codes = np.concatenate([a[here] + a_last * size, b[there] + b_last * other + 2 * size])[order]
         return "".join(map(tools.written.__getitem__, codes.tolist())).split("\n")[:-1]
 
-    strings = tools.groups([(tuple(a_ids[i:j]), tuple(b_ids[k:m])) for i, j, k, m in zip(*(x.tolist() for x in edges))], write)
+    # Both id sequences of a window, four bytes an id: such keys are quick to compare.
+    a_packed, b_packed = (x.astype(np.int32).tobytes() for x in (a, b))
+    strings = tools.groups([(a_packed[i:j], b_packed[k:m]) for i, j, k, m in zip(*((4 * x).tolist() for x in edges))], write)
     bounds = np.searchsorted(a_owner[a_cuts[:-1]], np.arange(n + 1)).tolist()
     listed = number.tolist()
     out["groups"] = [";".join(map(strings.__getitem__, listed[lo:hi])) for lo, hi in zip(bounds[:-1], bounds[1:])]
