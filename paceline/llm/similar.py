@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -147,9 +146,9 @@ def _unpacked(members: pa.BinaryScalar) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _differing() -> Column:
-    """Bits in which the bitmaps of ``a`` and ``b`` differ: each is at least one shingle that only one set holds."""
-    return sum((F.bit_count(F.col("a_bits")[k].bitwiseXOR(F.col("b_bits")[k])) for k in range(LONGS)), F.lit(0))
+def _differing(a: str, b: str) -> Column:
+    """Bits in which two bitmaps differ: each is at least one shingle that only one set holds."""
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(LONGS)), F.lit(0))
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int, closest_of: list[str] | None = None) -> DataFrame:
@@ -159,7 +158,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     value of those columns.
     """
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"))
-    near = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("differing", _differing()).withColumn("total", F.col("a_n") + F.col("b_n"))
+    near = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("differing", _differing("a_bits", "b_bits")).withColumn("total", F.col("a_n") + F.col("b_n"))
     close = near.where(f"differing * {100 + percent} <= total * {100 - percent}")
     if closest_of:
         close = close.groupBy(*[F.col(c).alias(f"of_{c}") for c in closest_of]).agg(F.min(F.struct(F.col("differing") / F.col("total"), "a", "b")).alias("best")).select("best.a", "best.b")
@@ -194,8 +193,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
 def _tiles(nodes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Members of all tiles: ``shingle``, size ``band``, ``node``, its set size ``n`` and the shingle's ``place`` in its prefix.
 
-    ``before`` is the node's previous tile (0: none); ``low`` and ``high`` are its bitmap,
-    folded to 128 bits.  Shingles that occur in one family only are left out.
+    ``before`` is the node's previous tile (0: none) and ``bits`` its bitmap.  Shingles that
+    occur in one family only are left out.
     """
     short = lambda c: F.col(c).bitwiseAND(F.lit(_SHORT))
     known = nodes.where("size(prefix) > 0").join(families, "node", "left").select("prefix", F.coalesce("component", "node").alias("family"))
@@ -205,10 +204,10 @@ def _tiles(nodes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            prefix = part.column(5)
+            prefix = part.column(4)
             offsets = prefix.offsets.to_numpy()
             row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-            place = np.arange(offsets[0], offsets[-1]) - offsets[:-1][row] + part.column(4).to_numpy()[row]
+            place = np.arange(offsets[0], offsets[-1]) - offsets[:-1][row] + part.column(3).to_numpy()[row]
             values = prefix.values.to_numpy()[offsets[0] : offsets[-1]]
             keep = bitmaps.maybe(shared.value, values.view(np.uint64))
             row, values = row[keep], values[keep]
@@ -216,13 +215,12 @@ def _tiles(nodes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
             before[1:] = np.where(row[1:] == row[:-1], values[:-1] & _SHORT, 0)
             chosen = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(k).take(chosen) for k in range(4)), pa.array(values), pa.array(place[keep]), pa.array(before)], ["node", "n", "low", "high", "shingle", "place", "before"]
+                [*(part.column(k).take(chosen) for k in range(3)), pa.array(values), pa.array(place[keep]), pa.array(before)], ["node", "n", "bits", "shingle", "place", "before"]
             )
 
     ratio = math.log(100 / percent * 1.0001) if percent < 100 else math.log(2)
-    folded = lambda first: reduce(Column.bitwiseXOR, [F.col("bits")[k] for k in range(first, LONGS, 2)])
-    rows = nodes.select("node", "n", folded(0).alias("low"), folded(1).alias("high"), "skipped", "prefix")
-    rows = rows.mapInArrow(members, "node long, n long, low long, high long, shingle long, place long, before long")
+    rows = nodes.select("node", "n", "bits", "skipped", "prefix")
+    rows = rows.mapInArrow(members, "node long, n long, bits array<long>, shingle long, place long, before long")
     return materialize(rows.withColumn("band", F.floor(F.log("n") / ratio)))
 
 
@@ -232,25 +230,26 @@ def _meetings(tiles: DataFrame, families: DataFrame, percent: int, heads: bool)
     With ``heads``, nodes meet only one node of each tile, chosen by a hash.  Columns:
     ``a``, ``b`` (the smaller node) and ``most``, ``least`` (the families).
     """
-    rows = tiles.join(families, "node", "left").select("node", "n", "shingle", "place", "band", "before", "low", "high", F.coalesce("component", "node").alias("family"))
+    rows = tiles.join(families, "node", "left").select("node", "n", "shingle", "place", "band", "before", "bits", F.coalesce("component", "node").alias("family"))
     ordered = lambda a, b, x, y: [F.greatest(x, y).alias(a), F.least(x, y).alias(b)]
     if heads:
-        head = rows.groupBy("shingle", "band").agg(F.min(F.struct(F.xxhash64("family", "shingle"), "node", "family")).alias("head"))
-        meet = rows.join(head, ["shingle", "band"]).select(*[F.col(c).alias(f"x_{c}") for c in ("node", "family")], F.col("head.node").alias("y_node"), F.col("head.family").alias("y_family"))
+        head = rows.groupBy("shingle", "band").agg(F.min(F.struct(F.xxhash64("family", "shingle"), "node", "family", "bits", "n")).alias("head"))
+        close = (100 + percent) * _differing("bits", "head.bits") <= (100 - percent) * (F.col("n") + F.col("head.n"))
+        meet = rows.join(head, ["shingle", "band"]).where(close).select(*[F.col(c).alias(f"x_{c}") for c in ("node", "family")], F.col("head.node").alias("y_node"), F.col("head.family").alias("y_family"))
         return meet.where("x_family <> y_family").select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
     mixed = rows.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("shingle")
     rows = materialize(rows.join(mixed, "shingle"))
     left = rows.where(f"place < n - ceil({2 * percent} * n / {100 + percent}) + 1").select(
-        "shingle", "band", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "family", "before", "low", "high")]
+        "shingle", "band", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "family", "before", "bits")]
     )
-    right = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "place", "family", "before", "low", "high")])
+    right = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "place", "family", "before", "bits")])
     # Two nodes with the same previous tile have met there.
     meet = left.join(right, ["shingle", "band"]).where(
         "x_family <> y_family and (x_n < y_n or x_n = y_n and x_node < y_node)"
         f" and 100 * x_n >= {percent} * y_n and {100 + percent} * least(x_n - x_place, y_n - y_place) >= {percent} * (x_n + y_n)"
         " and (x_before <> y_before or x_before = 0)"
-        f" and {100 + percent} * (bit_count(x_low ^ y_low) + bit_count(x_high ^ y_high)) <= {100 - percent} * (x_n + y_n)"
     )
+    meet = meet.where((100 + percent) * _differing("x_bits", "y_bits") <= (100 - percent) * (F.col("x_n") + F.col("y_n")))
     return meet.select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
 
 
