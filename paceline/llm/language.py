@@ -20,8 +20,6 @@ from paceline.llm.words import range_hashes, slices, text_bytes
 
 #: Distinct texts of each language to learn from, about.
 SAMPLE = 1500
-#: Longest text, in characters, to learn from.  Prediction has no such bound.
-LONGEST_SAMPLE = 20_000
 #: Hash buckets.
 BUCKETS = 1 << 16
 #: Characters in the longest n-gram.
@@ -49,17 +47,24 @@ def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (hashes & np.uint64(BUCKETS - 1)).astype(np.int64), np.searchsorted(at, first)
 
 
+def _counts(texts: pa.Array, column: np.ndarray, names: int) -> np.ndarray:
+    """How often every bucket occurs in the texts of each language; ``column`` is the language of each text."""
+    counts = np.zeros(BUCKETS * names, np.int64)
+    for buckets, offsets in _grams(texts):
+        counts += np.bincount(buckets * names + np.repeat(column, np.diff(offsets)), minlength=counts.size)
+    return counts.reshape(BUCKETS, names)
+
+
+def _model(names: list[str], counts: np.ndarray) -> LanguageModel:
+    """Add one half to every count and take logs of the shares."""
+    counts = counts + 0.5
+    return LanguageModel(names, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+
+
 def train(texts: pa.Array, languages: list[str]) -> LanguageModel:
-    """Count n-grams by language, add one half to every bucket, and take logs."""
+    """Learn from texts and their languages."""
     names = sorted(set(languages))
-    counts = np.full((BUCKETS, len(names)), 0.5)
-    column = np.array([names.index(x) for x in languages], np.int64)
-    for lo in range(0, len(texts), 500):
-        part = texts.slice(lo, 500)
-        for buckets, offsets in _grams(part):
-            cell = buckets * len(names) + np.repeat(column[lo : lo + 500], np.diff(offsets))
-            counts += np.bincount(cell, minlength=counts.size).reshape(counts.shape)
-    return LanguageModel(names, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    return _model(names, _counts(texts, np.array([names.index(x) for x in languages], np.int64), len(names)))
 
 
 def fit(documents: DataFrame, key: str = "doc_id") -> LanguageModel:
@@ -67,13 +72,34 @@ def fit(documents: DataFrame, key: str = "doc_id") -> LanguageModel:
 
     A text is drawn if its hash falls under its language's share, so a language that holds
     most rows is never sorted or gathered in one task, and copies of a text count once.
+    Tasks count the n-grams of whole texts; only counts by bucket and language come back.
     """
-    known = documents.where(F.col("lang").isNotNull() & (F.length("text") <= LONGEST_SAMPLE) & ~corpus.held_out(key, 4)).select("text", "lang", F.xxhash64("text").alias("draw"))
+    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~corpus.held_out(key, 4)).select("text", "lang", F.xxhash64("text").alias("draw"))
     # One row for each language.
     sizes = F.broadcast(known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     drawn = F.shiftrightunsigned("draw", 11) * F.lit(2.0**-53) * F.col("texts") < SAMPLE
-    rows = known.join(sizes, "lang").where(drawn).select("text", "lang").distinct().toArrow()
-    return train(pa.concat_arrays(rows["text"].chunks) if rows.num_rows else pa.array([], pa.string()), rows["lang"].to_pylist())
+    rows = known.join(sizes, "lang").where(drawn).select("text", "lang").distinct()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, np.ndarray] = {}
+        for part in slices(batches, "text", 1 << 20):
+            languages = part.column(1).dictionary_encode()
+            names = languages.dictionary.to_pylist()
+            found = _counts(part.column(0), languages.indices.to_numpy().astype(np.int64), len(names))
+            for k, name in enumerate(names):
+                total[name] = total.get(name, 0) + found[:, k]
+        for name, n in total.items():
+            bucket = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(bucket), pa.string()), pa.array(bucket), pa.array(n[bucket])], ["lang", "bucket", "n"])
+
+    found = rows.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages = found["lang"].combine_chunks().dictionary_encode()
+    names = sorted(languages.dictionary.to_pylist())
+    counts = np.zeros((BUCKETS, len(names)), np.int64)
+    place = np.array([names.index(x) for x in languages.dictionary.to_pylist()], np.int64)
+    if found.num_rows:
+        counts[found["bucket"].to_numpy(), place[languages.indices.to_numpy()]] = found["n"].to_numpy()
+    return _model(names, counts)
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

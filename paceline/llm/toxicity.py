@@ -4,7 +4,8 @@ Every word is embedded as the sum of two hashed vectors, one for the whole word
 for its first letters, so that unseen endings of a known stem still carry its meaning.
 Filters over one, two and three words slide across the text; the strongest response of
 each filter (max pooling) feeds a logistic output.  The network is trained in numpy on
-a bounded sample of labelled documents; scoring runs over whole texts in Arrow batches.
+whole texts of a bounded sample of labelled documents, in one task that reads their hashed
+words; scoring runs over whole texts in Arrow batches.
 
 A threshold is calibrated for every language on sample rows kept out of training.  The
 language is read off the text itself, from the hashed words that each language prefers.
@@ -13,6 +14,7 @@ Scores are shifted so that every language's threshold lies at ``THRESHOLD``.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,8 +30,6 @@ from paceline.llm.words import NON_LETTERS, owners, range_hashes, slices, split_
 THRESHOLD = 0.3
 #: Most labelled documents to learn from, for each of the two labels.
 SAMPLE = 3000
-#: Longest text, in characters, to learn from.  Scoring has no such bound.
-LONGEST_SAMPLE = 20_000
 
 
 @dataclass
@@ -43,6 +43,7 @@ class Settings:
     stem_bytes: int = 4
     epochs: int = 8
     batch: int = 32
+    batch_words: int = 1 << 17
     rate: float = 0.01
     seed: int = 7
 
@@ -118,20 +119,38 @@ class ToxicityModel:
         return np.where(np.diff(x.offsets) > 0, score, 0.0)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray, settings: Settings | None = None, clean_weight: float = 4.0) -> ToxicityModel:
+def train(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray, settings: Settings | None = None) -> ToxicityModel:
+    """Fit a model to labelled texts."""
+    settings = settings or Settings()
+    return learn(features(texts, settings), toxic, languages, settings)
+
+
+def _batches(order: np.ndarray, sizes: np.ndarray, settings: Settings) -> Iterator[np.ndarray]:
+    """Cut ``order`` after ``batch`` texts or about ``batch_words`` words, so that long texts take no more memory."""
+    lo = 0
+    while lo < len(order):
+        part = order[lo : lo + settings.batch]
+        part = part[: max(1, int(np.searchsorted(np.cumsum(sizes[part]), settings.batch_words, side="right")))]
+        yield part
+        lo += len(part)
+
+
+def learn(x: Features, toxic: np.ndarray, languages: np.ndarray, settings: Settings, clean_weight: float = 4.0) -> ToxicityModel:
     """Fit the network, the language profile and the thresholds.
 
     Every fifth text is kept for calibration.  ``clean_weight`` is the cost of a false
     alarm rate against that of an equal rate of misses.
     """
-    s = settings or Settings()
+    s = settings
     rng = np.random.default_rng(s.seed)
     f32 = lambda *shape, scale=0.1: (rng.standard_normal(shape) * scale).astype(np.float32)
     n_out = len(s.widths) * s.filters
     a = {"word": f32(s.buckets, s.size, scale=0.01), "stem": f32(s.buckets, s.size, scale=0.01), "bias": np.zeros(n_out, np.float32), "out": f32(n_out, scale=0.3), "out_bias": np.zeros(1, np.float32)}
     a |= {f"filter{w}": f32(w, s.size, s.filters, scale=0.3) for w in s.widths}
     model = ToxicityModel(s, a)
-    x = features(texts, s)
+    if not len(toxic):
+        # Nothing was learned, so nothing is rejected.
+        a["out"][:], a["out_bias"][:] = 0, -1
     names, lang = np.unique(languages.astype(str), return_inverse=True)
     counts = np.zeros((s.buckets, max(len(names), 1)))
     if len(x.word):
@@ -143,18 +162,18 @@ def train(texts: pa.Array, toxic: np.ndarray, languages: np.ndarray, settings: S
     step = 0
     for _ in range(s.epochs):
         order = rng.permutation(np.flatnonzero(keep))
-        for lo in range(0, len(order), s.batch):
-            chosen = order[lo : lo + s.batch]
+        for chosen in _batches(order, np.diff(x.offsets), s):
             step += 1
             for name, gradient in _gradients(model, x.take(chosen), toxic[chosen]).items():
                 m, v = moments[name]
                 m += 0.1 * (gradient - m)
                 v += 0.01 * (gradient * gradient - v)
                 a[name] -= s.rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
-    held = x.take(np.flatnonzero(~keep))
-    logit = model.respond(held)[0]
+    held = np.flatnonzero(~keep)
+    parts = [x.take(part) for part in _batches(held, np.diff(x.offsets), s)]
+    logit = np.concatenate([np.zeros(0), *(model.respond(part)[0] for part in parts)])
     overall = _threshold(logit, toxic[~keep], 0.0, clean_weight)
-    guessed = model.language(held)
+    guessed = np.concatenate([np.zeros(0, np.int64), *(model.language(part) for part in parts)])
     model.thresholds = np.array([_threshold(logit[guessed == k], toxic[~keep][guessed == k], overall, clean_weight) for k in range(counts.shape[1])])
     return model
 
@@ -197,11 +216,12 @@ def _threshold(logit: np.ndarray, toxic: np.ndarray, default: float, clean_weigh
     return float((z[max(cut - 1, 0)] + z[min(cut, len(z) - 1)]) / 2)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> pa.Table:
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Up to ``sample`` toxic and ``sample`` clean labelled documents outside the held-out fold.
 
     A document labelled more than once counts as toxic if any label says so.  Rows are
-    chosen by a hash of their id, so equal tables give equal samples.
+    chosen by a hash of their id, so equal tables give equal samples.  Columns: ``text``,
+    ``lang``, ``toxic`` and ``draw``, the order in which to learn from them.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -213,21 +233,40 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int = SAMPL
     # At most twice ``sample`` rows of two numbers are broadcast.
     few = F.broadcast(chosen[0].unionByName(chosen[1]).select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic")))
     return (
-        documents.where(F.length("text") <= LONGEST_SAMPLE)
+        documents.where(F.col("text").isNotNull())
         .join(few, F.col("doc_id") == F.col("_id"))
-        .select("text", F.coalesce("lang", F.lit("")).alias("lang"), "_toxic")
-        .orderBy(F.xxhash64("_id", "text"))
-        .limit(2 * sample)
-        .toArrow()
+        .select("text", F.coalesce("lang", F.lit("")).alias("lang"), F.col("_toxic").cast("int").alias("toxic"), F.xxhash64("_id", "text").alias("draw"))
     )
 
 
-def fit(documents: DataFrame, labels: DataFrame, settings: Settings | None = None) -> ToxicityModel:
-    """Train on the labelled sample; without labelled rows every text scores alike."""
-    rows = labelled_sample(documents, labels).combine_chunks()
-    text = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    text = text if isinstance(text, pa.Array) else pa.concat_arrays(text.chunks)
-    return train(text, rows["_toxic"].to_numpy(), np.array(rows["lang"].to_pylist(), dtype=object), settings)
+def fit(documents: DataFrame, labels: DataFrame, settings: Settings | None = None, sample: int = SAMPLE) -> ToxicityModel:
+    """Train on the labelled sample; without labelled rows every text scores alike, below the threshold.
+
+    Words are hashed where the texts lie; one task learns from the hashes, and only the
+    model comes back.
+    """
+    s = settings or Settings()
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", 2 << 20):
+            x = features(part.column(0), s)
+            lists = [pa.ListArray.from_arrays(pa.array(x.offsets, pa.int32()), pa.array(values)) for values in (x.word, x.stem)]
+            yield pa.RecordBatch.from_arrays([*lists, *part.columns[1:]], ["word", "stem", "lang", "toxic", "draw"])
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema)
+        values = [np.concatenate([np.zeros(0, np.int32), *(part.flatten().to_numpy() for part in rows[name].chunks)]) for name in ("word", "stem")]
+        sizes = np.concatenate([np.zeros(0, np.int64), *(part.value_lengths().to_numpy() for part in rows["word"].chunks)])
+        x = Features(*values, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
+        model = learn(x, rows["toxic"].to_numpy(), np.array(rows["lang"].to_pylist(), dtype=object), s)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    schema = pa.schema([("word", pa.list_(pa.int32())), ("stem", pa.list_(pa.int32())), ("lang", pa.string()), ("toxic", pa.int32())])
+    rows = labelled_sample(documents, labels, sample).mapInArrow(hashed, "word array<int>, stem array<int>, lang string, toxic int, draw long")
+    # An id may repeat in ``documents``, so the bound on rows is applied again.
+    rows = rows.orderBy("draw").limit(2 * sample).drop("draw").coalesce(1)
+    found = rows.mapInArrow(learned, "model binary").first()
+    return pickle.loads(found["model"]) if found else learn(features(pa.array([], pa.string()), s), np.zeros(0), np.zeros(0, object), s)
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:

@@ -200,6 +200,31 @@ def test_languages_of_held_out_texts(spark):
     assert [r.want for r in language.identify(rows, model).where("want <> lang_pred").collect()] == []
 
 
+def test_languages_found_only_in_long_texts_are_learned(spark):
+    # Made-up languages; every text of "bb" has over 20,000 characters.
+    rows = [(i, "kalo mitu " * 5 + f"ka{i}", "aa") for i in range(60)] + [(i, "schung röie " * 2500 + f"ung{i}", "bb") for i in range(60, 100)]
+    rows += [(100, None, "aa"), (101, "schung", None), (102, "", "cc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    assert {"aa", "bb"} <= set(model.names)
+    said = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
+    assert said[3] == "aa" and said[70] == "bb" and said[101] == "bb" and said[100] == said[102] == "und"
+    assert {r.lang_pred for r in language.identify(docs, language.fit(docs.limit(0))).collect()} == {"und"}
+
+
+def test_toxicity_is_learned_from_labelled_rows_of_any_length(spark):
+    # Made-up insults; toxic texts have over 20,000 characters.
+    rng = random.Random(4)
+    rows = [(i, " ".join(prose(rng, 6000 if i % 3 == 0 else 40) + ["grumf"] * (i % 3 == 0)), None, int(i % 3 == 0)) for i in range(240)]
+    docs = spark.createDataFrame([r[:3] for r in rows] + [(None, "grumf", "en"), (0, None, "en")], "doc_id long, text string, lang string")
+    marks = spark.createDataFrame([(r[0], r[3]) for r in rows] + [(None, 1), (1, None), (2, 0)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, marks)
+    assert (model.scores(pa.array([r[1] for r in rows[:60]])) >= toxicity.THRESHOLD).tolist() == [r[3] == 1 for r in rows[:60]]
+    unlearned = toxicity.fit(docs, marks.limit(0))
+    alike = set(unlearned.scores(pa.array(["one", "two three"])).tolist())
+    assert len(alike) == 1 and max(alike) < toxicity.THRESHOLD
+
+
 def test_spelling_sums_all_segmentations():
     weights = {b" ": 0.1, b"a": 0.2, b"b": 0.2, b"ab": 0.3, b" a": 0.2}
     names = list(weights)
