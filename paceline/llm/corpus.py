@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,3 +27,19 @@ def held_out(key: str, folds: int, fold: int = 2) -> Column:
     A null key counts as empty text, so that the split is defined for every row.
     """
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % folds == fold
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of every query built and run in this block as soon as it ends.
+
+    For jobs of many steps that each store their result; otherwise all their shuffles stay
+    on disk until the driver happens to collect garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
