@@ -32,5 +32,5 @@ def build(keys: DataFrame, column: str) -> np.ndarray:
 
 def maybe(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """True for hashes that may be in the bitmap."""
-    slot = hashes.astype(np.uint64) & np.uint64(BITS - 1)
+    slot = hashes.astype(np.uint64) & np.uint64(32 * len(bitmap) - 1)
     return (bitmap[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1

@@ -42,8 +42,8 @@ _UNCOUNTED = 255
 LONGS = 16
 #: Minimum hashes that bring near copies together early.
 MEETINGS = 8
-#: Slots (one byte each) of the table that tells tasks how many texts share a shingle; any power of two gives the same result.
-SLOTS = 1 << 24
+#: Most slots (one bit each) of the table that tells tasks which shingles several texts share; any power of two from 64 gives the same result.
+SLOTS = 1 << 28
 
 
 class _Sets:
@@ -64,11 +64,13 @@ class _Sets:
         return pa.array(self.nodes, pa.int64(), mask=self.sizes == 0)
 
 
-def _frequency(texts: DataFrame, words: int) -> np.ndarray:
-    """How many texts share the shingles of each slot: 0 for a single one, then four steps for each doubling.
+def _frequency(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which slots hold a shingle that several texts share, as one flag each in words of 64, and how common each word's shingles are.
 
-    Shingles with an even hash are counted, over all texts.  They come first in every
-    prefix, which needs only a part of them, so the other half need no count.
+    The second array has 0 for a word without shared shingles, then four steps for each
+    doubling of its most common one.  Shingles with an even hash are counted, over all
+    texts.  They come first in every prefix, which needs only a part of them, so the other
+    half need no count.  Slots grow with the number of texts up to ``SLOTS``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,12 +79,17 @@ def _frequency(texts: DataFrame, words: int) -> np.ndarray:
             values, counts = np.unique(values[values & np.uint64(1) == 0] & np.uint64(_SHORT), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
+    size = min(SLOTS, max(1 << 16, 1 << (256 * texts.count()).bit_length()))
     shared = texts.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
-    slot = F.shiftright("shingle", 1).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-    found = shared.groupBy(slot.alias("slot")).agg(F.least(F.floor(4 * F.log2(F.max("n"))) - 3, F.lit(_UNCOUNTED - 1)).cast("short").alias("level")).toArrow()
-    table = np.zeros(SLOTS, np.uint8)
-    table[found["slot"].to_numpy()] = found["level"].to_numpy()
-    return table
+    slot = F.shiftright("shingle", 1).bitwiseAND(F.lit(size - 1))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    level = F.least(F.floor(4 * F.log2(F.max("n"))) - 3, F.lit(_UNCOUNTED - 1)).cast("short")
+    found = shared.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(flag).alias("flags"), level.alias("level")).toArrow()
+    flags, levels = np.zeros(size // 64, np.uint64), np.zeros(size // 64, np.uint8)
+    at = found["word"].to_numpy()
+    flags[at] = found["flags"].to_numpy().view(np.uint64)
+    levels[at] = found["level"].to_numpy()
+    return flags, levels
 
 
 def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -94,7 +101,7 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
     names = ["key", "n", "node", "bits", "meet", "prefix", "skipped"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = frequency.value
+        flags, levels = frequency.value
         for part in slices(batches, "text", 4 << 20):
             sets = _Sets(part.column(1), words)
             values, offsets, sizes, full = sets.values, sets.offsets, sets.sizes, sets.full
@@ -108,8 +115,10 @@ def _sketches(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 for k in range(MEETINGS):
                     factor = np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64))
                     meet[full, k] = np.minimum.reduceat(values * factor, offsets[full])
-            slots = (values >> np.uint64(1)) & np.uint64(SLOTS - 1)
-            rank = np.where(values & np.uint64(1) == 0, levels[slots.astype(np.int64)], np.uint8(_UNCOUNTED))
+            slots = (values >> np.uint64(1)) & np.uint64(64 * len(flags) - 1)
+            word = (slots >> np.uint64(6)).astype(np.int64)
+            shared = (flags[word] >> (slots & np.uint64(63))).astype(np.uint8) & np.uint8(1)
+            rank = np.where(values & np.uint64(1) == 0, shared * levels[word], np.uint8(_UNCOUNTED))
             lengths = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
             alone = np.concatenate([[0], np.cumsum(rank == 0)])
             skipped = np.minimum(alone[offsets[1:]] - alone[offsets[:-1]], lengths)
@@ -194,37 +203,37 @@ def _tiles(nodes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Members of all tiles: ``shingle``, size ``band``, ``node``, its set size ``n`` and the shingle's ``place`` in its prefix.
 
     ``before`` is the node's previous tile (0: none) and ``bits`` its bitmap.  Shingles that
-    occur in one family only are left out.
+    occur in one family only are left out: most by a bitmap, the rest by a join while rows are
+    narrow, so that bitmaps travel with true members only.
     """
     short = lambda c: F.col(c).bitwiseAND(F.lit(_SHORT))
     known = nodes.where("size(prefix) > 0").join(families, "node", "left").select("prefix", F.coalesce("component", "node").alias("family"))
     known = known.select(short("family").alias("family"), F.explode("prefix").alias("shingle")).select("family", short("shingle").alias("shingle"))
-    mixed = known.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
+    mixed = materialize(known.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("shingle"))
     shared = nodes.sparkSession.sparkContext.broadcast(bitmaps.build(mixed, "shingle"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            prefix = part.column(4)
+            prefix = part.column(2)
             offsets = prefix.offsets.to_numpy()
             row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-            place = np.arange(offsets[0], offsets[-1]) - offsets[:-1][row] + part.column(3).to_numpy()[row]
+            place = np.arange(offsets[0], offsets[-1]) - offsets[:-1][row] + part.column(1).to_numpy()[row]
             values = prefix.values.to_numpy()[offsets[0] : offsets[-1]]
             keep = bitmaps.maybe(shared.value, values.view(np.uint64))
             row, values = row[keep], values[keep]
             before = np.zeros(len(values), np.int64)
             before[1:] = np.where(row[1:] == row[:-1], values[:-1] & _SHORT, 0)
-            chosen = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(k).take(chosen) for k in range(3)), pa.array(values), pa.array(place[keep]), pa.array(before)], ["node", "n", "bits", "shingle", "place", "before"]
+                [part.column(0).take(pa.array(row)), pa.array(values & _SHORT), pa.array(place[keep]), pa.array(before)], ["node", "shingle", "place", "before"]
             )
 
     ratio = math.log(100 / percent * 1.0001) if percent < 100 else math.log(2)
-    rows = nodes.select("node", "n", "bits", "skipped", "prefix")
-    rows = rows.mapInArrow(members, "node long, n long, bits array<long>, shingle long, place long, before long")
+    rows = nodes.select("node", "skipped", "prefix").mapInArrow(members, "node long, shingle long, place long, before long")
+    rows = rows.join(mixed, "shingle", "left_semi").join(nodes.select("node", "n", "bits"), "node")
     return materialize(rows.withColumn("band", F.floor(F.log("n") / ratio)))
 
 
-def _meetings(tiles: DataFrame, families: DataFrame, percent: int, heads: bool) -> DataFrame:
+def _meetings(tiles: DataFrame, nodes: DataFrame, families: DataFrame, percent: int, heads: bool) -> DataFrame:
     """Pairs of nodes of different families that meet in a tile and could be similar.
 
     With ``heads``, nodes meet only one node of each tile, chosen by a hash.  Columns:
@@ -238,11 +247,11 @@ def _meetings(tiles: DataFrame, families: DataFrame, percent: int, heads: bool)
         meet = rows.join(head, ["shingle", "band"]).where(close).select(*[F.col(c).alias(f"x_{c}") for c in ("node", "family")], F.col("head.node").alias("y_node"), F.col("head.family").alias("y_family"))
         return meet.where("x_family <> y_family").select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
     mixed = rows.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("shingle")
-    rows = materialize(rows.join(mixed, "shingle"))
-    left = rows.where(f"place < n - ceil({2 * percent} * n / {100 + percent}) + 1").select(
-        "shingle", "band", *[F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "family", "before", "bits")]
-    )
-    right = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"y_{c}") for c in ("node", "n", "place", "family", "before", "bits")])
+    # Stored without bitmaps, which each side fetches by node.
+    rows = materialize(rows.drop("bits").join(mixed, "shingle")).join(nodes.select("node", "bits"), "node")
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "place", "family", "before", "bits")]
+    left = rows.where(f"place < n - ceil({2 * percent} * n / {100 + percent}) + 1").select("shingle", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *side("x"))
+    right = rows.select("shingle", "band", *side("y"))
     # Two nodes with the same previous tile have met there.
     meet = left.join(right, ["shingle", "band"]).where(
         "x_family <> y_family and (x_n < y_n or x_n = y_n and x_node < y_node)"
@@ -272,7 +281,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         groups = components(links)
         tiles = _tiles(nodes, groups, percent)
         for heads in (True, False):
-            pairs = _meetings(tiles, groups, percent, heads)
+            pairs = _meetings(tiles, nodes, groups, percent, heads)
             more = _confirmed(pairs, nodes, texts, words, percent, ["most", "least"] if heads else None)
             links = materialize(links.unionByName(more))
             groups = components(links)

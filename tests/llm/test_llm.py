@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.llm import archive, contamination, language, likelihood, links, mixing, pages, search, sharding, similar, toxicity
+from paceline.llm import archive, bitmaps, contamination, language, likelihood, links, mixing, pages, search, sharding, similar, toxicity
 from paceline.llm.words import range_hashes, shingles, split_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
@@ -55,6 +55,21 @@ def test_words_are_told_apart_exactly():
     assert len(shingles(h, found.offsets, 5)[0]) == 3
 
 
+def test_full_bitmaps_let_no_lone_shingle_into_tiles(spark, docs, monkeypatch):
+    monkeypatch.setattr(bitmaps, "BITS", 64)
+    monkeypatch.setattr(similar, "SLOTS", 64)
+    texts = docs.selectExpr("doc_id as key", "text")
+    nodes = similar._sketches(texts, 5, 75).where("n > 0").dropDuplicates(["node"]).localCheckpoint()
+    alone = spark.createDataFrame([], "node long, component long")
+    tiles = similar._tiles(nodes, alone, 75)
+    counts = [r["count"] for r in tiles.groupBy("shingle").count().collect()]
+    assert counts and min(counts) > 1
+    groups = lambda: sorted(map(tuple, similar.similar_groups(docs).collect()), key=repr)
+    full = groups()
+    monkeypatch.undo()
+    assert full == groups()
+
+
 def test_near_copies_match_brute_force(spark, docs):
     rows = [(r.doc_id, sets_of(r.text)) for r in docs.collect()]
     parent = list(range(len(rows)))
