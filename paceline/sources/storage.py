@@ -133,11 +133,24 @@ def read_published(spark: SparkSession, root: str, unit: str = "all", partition:
 def text_rows(spark: SparkSession, path: str, *keys: str) -> DataFrame:
     """Lines of the text files under ``path`` (column ``value``) with ``keys``, taken from folder names as text.
 
-    An output without any line has no such folders; it gives no rows.
+    An output without any line has no such folders; it gives no rows.  The folders are listed
+    once, in a few tasks for each core: Spark's own choice is a task for each of up to 10,000
+    folders, which takes longer than to list them.
     """
-    if not set(keys) <= set(spark.read.text(path).columns):
-        return spark.read.text(path).select("value", *[F.lit(None).cast("string").alias(k) for k in keys])
-    return spark.read.schema(", ".join(f"`{c}` string" for c in ("value", *keys))).text(path)
+    settings = {
+        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.read.text(path)
+        found = rows.columns
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    return rows.select("value", *[F.col(k) if k in found else F.lit(None).cast("string").alias(k) for k in keys])
 
 
 def read_lines(spark: SparkSession, root: str, key: str, own_units: bool = False) -> DataFrame:

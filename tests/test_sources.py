@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paceline.operators.window import lookback_filter
 from paceline.plans import charts, snapshots
-from paceline.sources import ndjson, tables
+from paceline.sources import ndjson, storage, tables
 from paceline.sources.schema import COLUMN_NAMES
 from paceline.sources.storage import latest_version, read_published
 
@@ -62,3 +62,19 @@ def test_export_keeps_one_line_per_row_with_awkward_text(spark):
     doc = json.loads(line)
     assert doc["description"] == 'two\nlines\tand "quotes" Ørsted' and doc["laps"] == {"a": [1, 2]}
     assert doc["start_date"] == "2024-01-01T00:00:00.000000Z" and doc["photos"] is None and len(doc) == 73
+
+
+def test_folders_are_listed_once_in_few_tasks(spark, scratch):
+    context = spark.sparkContext
+    most = 4 * context.defaultParallelism
+    names = [f"{k:04}" for k in range(most + 33)]
+    spark.createDataFrame([(n, f"line {n}") for n in names], "extract_id string, line string").coalesce(1).write.partitionBy("extract_id").text(f"{scratch}/many")
+    context.setJobGroup("listing", "lists folders")
+    try:
+        rows = storage.text_rows(spark, f"{scratch}/many", "extract_id")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert sorted(map(tuple, rows.collect())) == [(f"line {n}", n) for n in names]
