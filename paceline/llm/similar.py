@@ -305,6 +305,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     are copies of nothing.
     """
     groups = similar_groups(docs)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    same = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return same.dropDuplicates(["doc_id", "text"])
+    # As a struct, a null id equals itself, and one shuffle of the texts serves join and repeats.
+    kept = groups.where("doc_id <=> component_id").select(F.struct("doc_id").alias("_id")).distinct()
+    same = docs.withColumn("_id", F.struct("doc_id")).join(kept, "_id", "left_semi")
+    return same.dropDuplicates(["_id", "text"]).drop("_id")

@@ -70,6 +70,22 @@ def test_full_bitmaps_let_no_lone_shingle_into_tiles(spark, docs, monkeypatch):
     assert full == groups()
 
 
+def test_kept_texts_are_shuffled_once(spark, monkeypatch):
+    rows = [(1, "a", 1), (1, "a", 1), (1, "b", 1), (2, "a", 1), (None, "n", None), (None, "n", None), (3, None, 3), (3, None, 3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, component_id long")
+    monkeypatch.setattr(similar, "similar_groups", lambda docs: table.select("doc_id", "component_id"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = similar.keep_one_of_each_group(spark, table.select("doc_id", "text"), "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, kept.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == sorted([(1, "a"), (1, "b"), (None, "n"), (3, None)], key=repr)
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
 def test_near_copies_match_brute_force(spark, docs):
     rows = [(r.doc_id, sets_of(r.text)) for r in docs.collect()]
     parent = list(range(len(rows)))
