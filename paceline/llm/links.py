@@ -8,32 +8,34 @@ from pyspark.sql import functions as F
 from paceline.sources.storage import materialize
 
 
-def _star(links: DataFrame, larger: bool) -> DataFrame:
-    """Tie every node's larger (or smaller) neighbours to the smallest node it knows."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    if not larger:
-        both = both.where("b < a")
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    tied = both.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"), F.col("a").alias("via"))
-    out = tied.where("a > via") if larger else tied.unionByName(least.select("a", F.col("least").alias("b"), F.col("a").alias("via")))
-    return out.where("a <> b").select("a", "b").distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
+def _tied(links: DataFrame) -> DataFrame:
+    """Tie every node's larger neighbours, then its smaller ones, to the smallest node it knows.
+
+    In every link, given or returned, ``a`` is larger than ``b``.
+    """
+    end = lambda node, other: F.struct(F.col(node).alias("b"), F.col(other).alias("other"))
+    least = links.select(F.inline(F.array(end("a", "b"), end("b", "a")))).groupBy("b").agg(F.least(F.min("other"), F.col("b")).alias("least"))
+    links = links.join(least, "b").select("a", F.col("least").alias("b"))
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    return links.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+
+
+def components(links: DataFrame, centres: bool = True) -> DataFrame:
     """Columns ``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
 
     Alternates between tying larger and smaller neighbours to the smallest known node until
     nothing changes; every group is then a star around its smallest node.  The number of
     steps grows with the logarithm of the longest chain, and links stay as many at most.
+    Links are read several times, so store them first if they are costly.  Without
+    ``centres``, the smallest node of each group, which is its own component, has no row.
     """
-    links = materialize(links.where("a <> b").select("a", "b").distinct())
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = None
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
             break
         state = now
-        links = materialize(_star(_star(links, larger=True), larger=False))
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    )
+        links = materialize(_tied(links))
+    leaves = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return leaves.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()) if centres else leaves

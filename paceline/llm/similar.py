@@ -160,19 +160,29 @@ def _differing(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(LONGS)), F.lit(0))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int, closest_of: list[str] | None = None) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes that are truly similar, by bitmap bound and then by their whole sets.
+def _closest(pairs: DataFrame, *of: str) -> DataFrame:
+    """The pair (``a``, ``b``) with the smallest ``distance`` for each value of the columns ``of``."""
+    return pairs.groupBy(*[F.col(c).alias(f"of_{c}") for c in of]).agg(F.min(F.struct("distance", "a", "b")).alias("best")).select("best.a", "best.b")
 
-    With ``closest_of``, only the pair with the fewest differing bits is tested for each
-    value of those columns.
-    """
+
+def _introduced(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each node (``a``) and the closest smallest node (``b``) of the groups that share one of its minimum hashes."""
+    met = nodes.select("node", F.posexplode("meet").alias("k", "least_hash"))
+    centres = met.groupBy("k", "least_hash").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
+    pairs = met.join(centres, ["k", "least_hash"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"))
-    near = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("differing", _differing("a_bits", "b_bits")).withColumn("total", F.col("a_n") + F.col("b_n"))
-    close = near.where(f"differing * {100 + percent} <= total * {100 - percent}")
-    if closest_of:
-        close = close.groupBy(*[F.col(c).alias(f"of_{c}") for c in closest_of]).agg(F.min(F.struct(F.col("differing") / F.col("total"), "a", "b")).alias("best")).select("best.a", "best.b")
-    close = materialize(close.select("a", "b").distinct())
-    wanted = texts.sparkSession.sparkContext.broadcast(bitmaps.build(close.select(F.explode(F.array("a", "b")).alias("node")), "node"))
+    near = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", _differing("a_bits", "b_bits").alias("differing"), (F.col("a_n") + F.col("b_n")).alias("total"))
+    near = near.where(f"differing * {100 + percent} <= total * {100 - percent}")
+    return _closest(near.withColumn("distance", F.col("differing") / F.col("total")), "a")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes that are truly similar by their whole sets."""
+    close = materialize(pairs)
+    found = bitmaps.build(close.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    if not found.any():
+        return close
+    wanted = texts.sparkSession.sparkContext.broadcast(found)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -236,16 +246,21 @@ def _tiles(nodes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
 def _meetings(tiles: DataFrame, nodes: DataFrame, families: DataFrame, percent: int, heads: bool) -> DataFrame:
     """Pairs of nodes of different families that meet in a tile and could be similar.
 
-    With ``heads``, nodes meet only one node of each tile, chosen by a hash.  Columns:
-    ``a``, ``b`` (the smaller node) and ``most``, ``least`` (the families).
+    ``b`` is the smaller node.  With ``heads``, nodes meet only one node of each tile, chosen
+    by a hash, and only the closest pair of two families is returned.
     """
     rows = tiles.join(families, "node", "left").select("node", "n", "shingle", "place", "band", "before", "bits", F.coalesce("component", "node").alias("family"))
     ordered = lambda a, b, x, y: [F.greatest(x, y).alias(a), F.least(x, y).alias(b)]
     if heads:
         head = rows.groupBy("shingle", "band").agg(F.min(F.struct(F.xxhash64("family", "shingle"), "node", "family", "bits", "n")).alias("head"))
-        close = (100 + percent) * _differing("bits", "head.bits") <= (100 - percent) * (F.col("n") + F.col("head.n"))
-        meet = rows.join(head, ["shingle", "band"]).where(close).select(*[F.col(c).alias(f"x_{c}") for c in ("node", "family")], F.col("head.node").alias("y_node"), F.col("head.family").alias("y_family"))
-        return meet.where("x_family <> y_family").select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
+        meet = rows.join(head, ["shingle", "band"]).where("family <> head.family").select(
+            *ordered("a", "b", F.col("node"), F.col("head.node")),
+            *ordered("most", "least", F.col("family"), F.col("head.family")),
+            _differing("bits", "head.bits").alias("differing"),
+            (F.col("n") + F.col("head.n")).alias("total"),
+        )
+        meet = meet.where(f"differing * {100 + percent} <= total * {100 - percent}")
+        return _closest(meet.withColumn("distance", F.col("differing") / F.col("total")), "most", "least")
     mixed = rows.groupBy("shingle").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most").select("shingle")
     # Stored without bitmaps, which each side fetches by node.
     rows = materialize(rows.drop("bits").join(mixed, "shingle")).join(nodes.select("node", "bits"), "node")
@@ -259,7 +274,7 @@ def _meetings(tiles: DataFrame, nodes: DataFrame, families: DataFrame, percent:
         " and (x_before <> y_before or x_before = 0)"
     )
     meet = meet.where((100 + percent) * _differing("x_bits", "y_bits") <= (100 - percent) * (F.col("x_n") + F.col("y_n")))
-    return meet.select(*ordered("a", "b", "x_node", "y_node"), *ordered("most", "least", "x_family", "y_family")).distinct()
+    return meet.select(*ordered("a", "b", "x_node", "y_node")).distinct()
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -274,17 +289,14 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
         sketches = materialize(_sketches(texts, words, percent))
         nodes = materialize(sketches.where("n > 0").drop("key").dropDuplicates(["node"]))
-        met = nodes.select("node", F.posexplode("meet").alias("k", "least_hash"))
-        centres = met.groupBy("k", "least_hash").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
-        first = met.join(centres, ["k", "least_hash"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-        links = materialize(_confirmed(first, nodes, texts, words, percent, ["a"]))
-        groups = components(links)
+        links = materialize(_confirmed(_introduced(nodes, percent), texts, words, percent))
+        groups = components(links, centres=False)
         tiles = _tiles(nodes, groups, percent)
         for heads in (True, False):
-            pairs = _meetings(tiles, nodes, groups, percent, heads)
-            more = _confirmed(pairs, nodes, texts, words, percent, ["most", "least"] if heads else None)
-            links = materialize(links.unionByName(more))
-            groups = components(links)
+            more = materialize(_confirmed(_meetings(tiles, nodes, groups, percent, heads), texts, words, percent))
+            if not more.isEmpty():
+                stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                groups = components(stars.unionByName(more), centres=False)
     placed = sketches.select("key", "n", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     # Texts without shingles have no group; a spread key keeps them from meeting in one task.
     least = placed.where("n > 0").groupBy("group").agg(F.min("key").alias("least"))

@@ -109,6 +109,17 @@ def test_near_copies_match_brute_force(spark, docs):
     assert similar.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_take_few_jobs(spark, docs):
+    # Each job leaves plans and compiled code in the memory of Spark's driver.
+    context = spark.sparkContext
+    context.setJobGroup("near copies", "near copies")
+    try:
+        similar.similar_groups(docs).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("near copies")) < 140
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7)]
     got = {r.node: r.component for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
