@@ -8,34 +8,50 @@ from pyspark.sql import functions as F
 from paceline.sources.storage import materialize
 
 
-def _tied(links: DataFrame) -> DataFrame:
-    """Tie every node's larger neighbours, then its smaller ones, to the smallest node it knows.
+def _above(forest: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """``nodes`` with ``above``: what ``forest`` has as component of the node in ``column``, or null."""
+    return nodes.join(forest.select(F.col("node").alias(column), F.col("component").alias("above")), column, "left")
 
-    In every link, given or returned, ``a`` is larger than ``b``.
+
+def _flat(forest: DataFrame) -> DataFrame:
+    """Let every node name the root of its tree instead of any smaller node there.
+
+    Each pass cuts the height of a tree to a third, and one pass is enough for a height of two.
     """
-    end = lambda node, other: F.struct(F.col(node).alias("b"), F.col(other).alias("other"))
-    least = links.select(F.inline(F.array(end("a", "b"), end("b", "a")))).groupBy("b").agg(F.least(F.min("other"), F.col("b")).alias("least"))
-    links = links.join(least, "b").select("a", F.col("least").alias("b"))
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
-    return links.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+    while True:
+        higher = _above(forest, forest, "component").select("node", F.coalesce("above", "component").alias("component"))
+        higher = _above(forest, higher, "component").select("node", F.coalesce("above", "component").alias("component"), F.col("above").isNotNull().alias("deep"))
+        higher = materialize(higher)
+        forest = higher.select("node", "component")
+        if not higher.where("deep").take(1):
+            return forest
 
 
-def components(links: DataFrame, centres: bool = True) -> DataFrame:
+def components(links: DataFrame, centres: bool = True, known: DataFrame | None = None) -> DataFrame:
     """Columns ``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
 
-    Alternates between tying larger and smaller neighbours to the smallest known node until
-    nothing changes; every group is then a star around its smallest node.  The number of
-    steps grows with the logarithm of the longest chain, and links stay as many at most.
-    Links are read several times, so store them first if they are costly.  Without
-    ``centres``, the smallest node of each group, which is its own component, has no row.
+    Every node is hung below its smallest neighbour; the trees that arise are made flat, and
+    links that still lead from one tree to another are links between their roots from then on.
+    Mostly one round is enough; the number of rounds and passes grows with the logarithm of the
+    number of nodes at most.  Links are read several times, so store them first if they are costly.
+
+    Without ``centres``, the smallest node of each group, which is its own component, has no
+    row.  Such a result can be given as ``known``, to be joined further by new links.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    state = None
+    forest = known
     while True:
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        ends = links.select("a", "b")
+        if forest is not None:
+            for end, other in (("a", "b"), ("b", "a")):
+                ends = _above(forest, ends, end).select(F.coalesce("above", end).alias(end), other)
+        ends = ends.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("smaller"))
+        hung = materialize(ends.groupBy("node").agg(F.min("smaller").alias("component"), F.max("smaller").alias("most")))
+        # Null without links; otherwise whether some node has further neighbours to be joined.
+        further = hung.agg(F.max(F.col("component") < F.col("most"))).first()[0]
+        hung = hung.select("node", "component")
+        forest = hung if forest is None else forest.unionByName(hung)
+        if further is not None:
+            forest = _flat(forest)
+        if not further:
             break
-        state = now
-        links = materialize(_tied(links))
-    leaves = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return leaves.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()) if centres else leaves
+    return forest.unionByName(forest.select(F.col("component").alias("node"), "component").distinct()) if centres else forest

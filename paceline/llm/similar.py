@@ -294,9 +294,8 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
         tiles = _tiles(nodes, groups, percent)
         for heads in (True, False):
             more = materialize(_confirmed(_meetings(tiles, nodes, groups, percent, heads), texts, words, percent))
-            if not more.isEmpty():
-                stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                groups = components(stars.unionByName(more), centres=False)
+            if more.take(1):
+                groups = components(more, centres=False, known=groups)
     placed = sketches.select("key", "n", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     # Texts without shingles have no group; a spread key keeps them from meeting in one task.
     least = placed.where("n > 0").groupBy("group").agg(F.min("key").alias("least"))
